@@ -23,9 +23,9 @@ def error_class(error: Column | str = "error") -> Column:
 
 
 def whole_seconds(text: Column | str) -> Column:
-    """Text read as a whole number (optionally signed); NULL for anything else."""
+    """Text read as a whole number (optionally signed, a zero fraction allowed); else NULL."""
     c = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), c.try_cast("decimal(38,6)").cast("bigint"))
 
 
 def epoch_text_to_ts(text: Column | str) -> Column:

@@ -192,3 +192,64 @@ def snapshot_reports(flights: DataFrame, run_ts: datetime | str | int | None = N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL of the reports over a table named ``flights``, for checking the
+# DataFrame plans against an independent SQL engine.
+
+LIVE_FLIGHTS_COUNT_BY_AIRLINE_SQL = """
+SELECT airline_name, count(*) AS count
+FROM flights
+WHERE status_live
+GROUP BY airline_name
+ORDER BY count DESC, airline_name ASC NULLS LAST
+"""
+
+FLIGHTS_COUNT_BY_MANUFACTURER_SQL = """
+SELECT split_part(aircraft_model_text, ' ', 1) AS manufacturer, count(*) AS count
+FROM flights
+WHERE status_live
+GROUP BY 1
+ORDER BY count DESC, manufacturer ASC NULLS LAST
+"""
+
+MODEL_COUNT_BY_AIRLINE_SQL = """
+SELECT airline_name, aircraft_model_text, count(*) AS count
+FROM flights
+GROUP BY airline_name, aircraft_model_text
+ORDER BY count DESC, airline_name ASC NULLS LAST, aircraft_model_text ASC NULLS LAST
+"""
+
+TOP_MODELS_PER_AIRLINE_SQL = """
+SELECT airline_name, aircraft_model_text, count, CAST(rank AS INTEGER) AS rank
+FROM (
+  SELECT airline_name, aircraft_model_text, count,
+         row_number() OVER (PARTITION BY airline_name ORDER BY count DESC, aircraft_model_text ASC) AS rank
+  FROM (
+    SELECT airline_name, aircraft_model_text, count(*) AS count
+    FROM flights
+    WHERE airline_name IS NOT NULL AND airline_name <> ''
+      AND aircraft_model_text IS NOT NULL AND aircraft_model_text <> ''
+    GROUP BY airline_name, aircraft_model_text
+  ) c
+) r
+WHERE rank <= 3
+"""
+
+TOP_AIRLINE_SQL = """
+SELECT airline_name, count(*) AS count
+FROM flights
+WHERE status_live AND airline_name IS NOT NULL AND airline_name <> ''
+GROUP BY airline_name
+ORDER BY count DESC, airline_name ASC
+LIMIT 1
+"""
+
+TOP_MANUFACTURER_SQL = """
+SELECT split_part(aircraft_model_text, ' ', 1) AS manufacturer, count(*) AS count
+FROM flights
+WHERE status_live AND split_part(aircraft_model_text, ' ', 1) <> ''
+GROUP BY 1
+ORDER BY count DESC, manufacturer ASC
+LIMIT 1
+"""
