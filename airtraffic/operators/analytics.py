@@ -242,3 +242,128 @@ def run_time_parts(run_times: DataFrame) -> DataFrame:
 def runs_to_millis(flights: DataFrame) -> DataFrame:
     """Distinct run times cut to the millisecond, as raw file names record them."""
     return flights.select(truncate_to_millis("created_at_ts").alias("run_ms")).distinct()
+
+
+# Reference SQL over a table named ``flights``, for checking the DataFrame plans
+# against an independent SQL engine.
+
+_COORD = "CASE WHEN isfinite(TRY_CAST(trim({c}) AS DOUBLE)) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+_X = (
+    "sin(radians({a}))*sin(radians({b})) + cos(radians({a}))*cos(radians({b}))*cos(radians({c}) - radians({d}))"
+)
+_XE = _X.format(
+    a=_COORD.format(c="airport_origin_position_latitude"),
+    b=_COORD.format(c="airport_destination_position_latitude"),
+    c=_COORD.format(c="airport_origin_position_longitude"),
+    d=_COORD.format(c="airport_destination_position_longitude"),
+)
+DISTANCE_SQL_EXPR = f"round(6371 * acos(CASE WHEN ({_XE}) > 1 THEN 1 WHEN ({_XE}) < -1 THEN -1 ELSE ({_XE}) END), 4)"
+
+ROUTE_DISTANCE_KM_SQL = f"""
+SELECT identification_id, created_at_ts, {DISTANCE_SQL_EXPR} AS distance_in_kms FROM flights
+"""
+
+PARSE_COORDINATES_SQL = f"""
+SELECT identification_id, created_at_ts,
+       {_COORD.format(c="airport_origin_position_latitude")} AS origin_lat,
+       {_COORD.format(c="airport_origin_position_longitude")} AS origin_lon,
+       {_COORD.format(c="airport_destination_position_latitude")} AS dest_lat,
+       {_COORD.format(c="airport_destination_position_longitude")} AS dest_lon
+FROM flights
+"""
+
+MANUFACTURER_TOKEN_SQL = """
+SELECT DISTINCT aircraft_model_text, split_part(aircraft_model_text, ' ', 1) AS manufacturer FROM flights
+"""
+
+HOURLY_LIVE_TREND_SQL = """
+SELECT tech_year, tech_month, tech_day, tech_hour,
+       count(DISTINCT created_at_ts) AS runs, count(*) AS row_count,
+       count(*) FILTER (WHERE status_live) AS live_rows,
+       count(DISTINCT identification_id) FILTER (WHERE status_live) AS live_flights
+FROM flights GROUP BY ALL
+"""
+
+ROUTE_CATALOG_SQL = f"""
+SELECT airport_origin_code_iata AS origin_iata, airport_destination_code_iata AS destination_iata,
+       count(*) AS row_count, count(DISTINCT identification_id) AS flights,
+       max({DISTANCE_SQL_EXPR}) AS distance_km
+FROM flights
+WHERE airport_origin_code_iata <> '' AND airport_destination_code_iata <> ''
+GROUP BY ALL
+"""
+
+BUSIEST_ROUTES_PER_RUN_SQL = """
+SELECT created_at_ts, CAST(rank AS INTEGER) AS rank, origin_iata, destination_iata, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY created_at_ts ORDER BY count DESC, origin_iata, destination_iata) AS rank
+  FROM (
+    SELECT created_at_ts, airport_origin_code_iata AS origin_iata, airport_destination_code_iata AS destination_iata,
+           count(*) AS count
+    FROM flights
+    WHERE status_live AND airport_origin_code_iata <> '' AND airport_destination_code_iata <> ''
+    GROUP BY ALL
+  ) c
+) r WHERE rank <= 10
+"""
+
+AIRPORT_DEPARTURES_DAILY_SQL = """
+SELECT airport_origin_code_iata AS origin_iata, CAST(created_at_ts AS DATE) AS day,
+       count(DISTINCT identification_id) AS flights, count(*) AS row_count
+FROM flights WHERE airport_origin_code_iata <> '' GROUP BY ALL
+"""
+
+DELAY_BY_AIRLINE_SQL = """
+WITH d AS (
+  SELECT airline_code_icao, identification_id, created_at_ts,
+         CASE WHEN regexp_full_match(trim(time_historical_delay), '[+-]?[0-9]+(\\.0*)?')
+              THEN CAST(CAST(trim(time_historical_delay) AS DECIMAL(38, 6)) AS BIGINT) END AS delay
+  FROM flights
+), latest AS (
+  SELECT airline_code_icao, identification_id, arg_max(delay, (created_at_ts, delay)) AS delay
+  FROM d WHERE airline_code_icao IS NOT NULL AND identification_id IS NOT NULL AND delay IS NOT NULL
+  GROUP BY ALL
+)
+SELECT airline_code_icao, count(*) AS flights, avg(delay) AS avg_delay_s, max(delay) AS max_delay_s,
+       avg(CASE WHEN delay > 900 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM latest GROUP BY ALL
+"""
+
+FLEET_BY_AIRLINE_SQL = """
+SELECT airline_code_icao, aircraft_model_text,
+       count(DISTINCT aircraft_registration) AS aircraft, count(DISTINCT identification_id) AS flights
+FROM flights WHERE airline_code_icao IS NOT NULL AND aircraft_model_text IS NOT NULL GROUP BY ALL
+"""
+
+AIRCRAFT_UTILISATION_SQL = """
+SELECT aircraft_registration, count(DISTINCT identification_id) AS flights, count(DISTINCT created_at_ts) AS runs,
+       count(DISTINCT airline_code_icao) AS airlines, min(created_at_ts) AS first_seen_ts,
+       max(created_at_ts) AS last_seen_ts
+FROM flights WHERE aircraft_registration IS NOT NULL GROUP BY ALL
+"""
+
+RUN_ROW_COUNTS_SQL = """
+SELECT created_at_ts, rows_added, live_rows,
+       CAST(sum(rows_added) OVER (ORDER BY created_at_ts) AS BIGINT) AS table_total
+FROM (SELECT created_at_ts, count(*) AS rows_added, count(*) FILTER (WHERE status_live) AS live_rows
+      FROM flights GROUP BY ALL) r
+"""
+
+AIRLINE_COUNTS_PER_RUN_SQL = """
+WITH runs AS (
+  SELECT created_at_ts, lag(created_at_ts) OVER (ORDER BY created_at_ts) AS prev_ts
+  FROM (SELECT DISTINCT created_at_ts FROM flights) t
+), c AS (
+  SELECT created_at_ts, airline_name, count(*) AS live_count FROM flights WHERE status_live GROUP BY ALL
+)
+SELECT c.created_at_ts, c.airline_name, c.live_count,
+       CASE WHEN r.prev_ts IS NULL THEN NULL ELSE coalesce(p.live_count, 0) END AS prev_live_count
+FROM c JOIN runs r ON r.created_at_ts = c.created_at_ts
+LEFT JOIN c p ON p.created_at_ts = r.prev_ts AND p.airline_name IS NOT DISTINCT FROM c.airline_name
+"""
+
+PARTITION_PATH_SQL = """
+SELECT DISTINCT created_at_ts,
+       format('tech_year={}/tech_month={}/tech_day={}/tech_hour={}', year(created_at_ts), month(created_at_ts),
+              day(created_at_ts), hour(created_at_ts)) AS path
+FROM flights
+"""

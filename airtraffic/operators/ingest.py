@@ -186,3 +186,94 @@ def tile_density(listings: DataFrame) -> DataFrame:
         .agg(F.min("tile_id").alias("tile_id"))
     )
     return lowest.groupBy("run_ts", "tile_id").agg(F.count(F.lit(1)).alias("flights"))
+
+
+# Reference SQL over tables named ``flight_listings`` and ``detail_payloads``.
+
+_TILE_SQL = """CASE WHEN latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  THEN CAST(least(floor((latitude + 90) / 10), 17) * 12 + least(floor((longitude + 180) / 30), 11) AS INTEGER) END"""
+
+TILE_SCAN_SQL = f"""
+SELECT run_ts, flight_id, arg_min(tile_id, (tile_id, latitude, longitude)) AS tile_id,
+       arg_min(latitude, (tile_id, latitude, longitude)) AS latitude,
+       arg_min(longitude, (tile_id, latitude, longitude)) AS longitude
+FROM (SELECT run_ts, flight_id, latitude, longitude, {_TILE_SQL} AS tile_id FROM flight_listings) t
+WHERE tile_id IS NOT NULL
+GROUP BY ALL
+"""
+
+TILE_DENSITY_SQL = f"""
+SELECT run_ts, tile_id, count(*) AS flights FROM (
+  SELECT run_ts, flight_id, min(tile_id) AS tile_id
+  FROM (SELECT run_ts, flight_id, {_TILE_SQL} AS tile_id FROM flight_listings WHERE on_ground = 0) t
+  WHERE tile_id IS NOT NULL GROUP BY ALL
+) f GROUP BY ALL
+"""
+
+CAP_FLIGHTS_SQL = f"""
+SELECT run_ts, flight_id, tile_id, CAST(position AS INTEGER) AS position FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY tile_id, flight_id) AS position
+  FROM ({TILE_SCAN_SQL}) s
+) r WHERE position <= 50
+"""
+
+DETAIL_LOOKUP_SQL = """
+WITH l AS (SELECT DISTINCT run_ts, flight_id FROM flight_listings),
+d AS (SELECT DISTINCT * FROM detail_payloads),
+c AS (
+  SELECT run_ts, flight_id,
+         arg_max(lookup_id, (payload IS NOT NULL, fetched_at, lookup_id)) AS lookup_id,
+         arg_max(error, (payload IS NOT NULL, fetched_at, lookup_id)) AS error,
+         arg_max(payload, (payload IS NOT NULL, fetched_at, lookup_id)) AS payload,
+         bool_or(payload IS NOT NULL) AS ok
+  FROM d GROUP BY ALL
+)
+SELECT l.run_ts, l.flight_id, c.lookup_id,
+       CASE WHEN c.lookup_id IS NULL THEN 'missing' WHEN c.ok THEN 'ok' ELSE 'failed' END AS status,
+       c.error, c.payload
+FROM l LEFT JOIN c ON c.run_ts = l.run_ts AND c.flight_id = l.flight_id
+"""
+
+LISTING_LOOKUP_RECONCILE_SQL = """
+WITH l AS (SELECT DISTINCT run_ts, flight_id FROM flight_listings),
+p AS (SELECT run_ts, flight_id, bool_or(payload IS NOT NULL) AS ok FROM detail_payloads GROUP BY ALL),
+j AS (SELECT coalesce(l.run_ts, p.run_ts) AS run_ts, l.flight_id IS NOT NULL AS listed, p.ok
+      FROM l FULL OUTER JOIN p ON l.run_ts = p.run_ts AND l.flight_id = p.flight_id),
+f AS (SELECT run_ts, count(*) FILTER (WHERE listed) AS listed,
+             count(*) FILTER (WHERE listed AND ok) AS ok,
+             count(*) FILTER (WHERE listed AND NOT ok) AS failed,
+             count(*) FILTER (WHERE listed AND ok IS NULL) AS missing,
+             count(*) FILTER (WHERE NOT listed) AS unlisted
+      FROM j GROUP BY ALL),
+d AS (SELECT run_ts, count(*) AS deliveries, count(*) - count(DISTINCT lookup_id) AS repeats
+      FROM detail_payloads GROUP BY ALL)
+SELECT coalesce(f.run_ts, d.run_ts) AS run_ts, coalesce(listed, 0) AS listed, coalesce(ok, 0) AS ok,
+       coalesce(failed, 0) AS failed, coalesce(missing, 0) AS missing, coalesce(unlisted, 0) AS unlisted,
+       coalesce(deliveries, 0) AS deliveries, coalesce(repeats, 0) AS repeats
+FROM f FULL OUTER JOIN d ON f.run_ts = d.run_ts
+"""
+
+STALE_POSITIONS_SQL = """
+SELECT run_ts, flight_id, max(CAST(floor(epoch(run_ts)) AS BIGINT) - position_time) AS age_s
+FROM flight_listings WHERE position_time IS NOT NULL
+GROUP BY ALL HAVING max(CAST(floor(epoch(run_ts)) AS BIGINT) - position_time) > 300
+"""
+
+LOOKUP_LATENCY_SQL = """
+WITH d AS (
+  SELECT DISTINCT lookup_id, run_ts, (epoch_us(fetched_at) - epoch_us(run_ts)) / 1e6 AS latency_s FROM detail_payloads
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_ts ORDER BY latency_s) AS rn, count(*) OVER (PARTITION BY run_ts) AS n
+  FROM d
+)
+SELECT run_ts, count(*) AS lookups,
+       min(latency_s) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_s,
+       min(latency_s) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_s,
+       max(latency_s) AS max_s, count(*) FILTER (WHERE latency_s > 7200) AS late
+FROM r GROUP BY ALL
+"""
+
+TIME_PARTS_SQL = """
+SELECT DISTINCT run_ts, year(run_ts) AS year, month(run_ts) AS month, day(run_ts) AS day, hour(run_ts) AS hour
+FROM detail_payloads
+"""
