@@ -70,53 +70,59 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     )
 
 
+# Largest node count for which the rank vector is broadcast to every task.
+BROADCAST_NODES = 200_000
+
+
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500, check_every: int = 5
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000, check_every: int = 10
 ) -> DataFrame:
     """PageRank of the directed graph with dangling nodes spread over all nodes.
 
     r(v) = (1-d)/N + d * (sum of r(u)/out(u) over edges u->v + sum of r(u)/N over
-    dangling u). Ranks stay positive and sum to 1. The dangling mass is a one-row
-    aggregate joined on a constant key, so an iteration needs no action; the
-    lineage is cut and convergence (L1 change below ``tol``) checked every
-    ``check_every`` iterations.
+    dangling u); ranks are positive and sum to 1. Teleport and dangling mass add
+    the same amount to every node, so r is proportional to the solution x of the
+    plain recurrence x = (1-d)/N + d * A x. That recurrence is iterated (each step
+    reads the previous vector once, so plans grow linearly), and x is scaled to
+    sum 1 at the end.
+
+    The vector has one row per node; when the node count is at most
+    ``BROADCAST_NODES`` it is broadcast to the tasks holding the edges, otherwise
+    joined by shuffle. The lineage is cut and convergence (L1 change below
+    ``tol``) checked every ``check_every`` iterations.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("airport_iata", F.lit(None).cast("double").alias("rank")).limit(0)
+    small = n <= BROADCAST_NODES
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     wedges = _cut(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    base = nodes.select(F.col("airport_iata").alias("node")).join(
-        outdeg.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left"
-    ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    base = _cut(base)
-    ranks = base.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    base = _cut(nodes.select(F.col("airport_iata").alias("node")))
+    x = base.select("node", F.lit(1.0 / n).alias("x"))
+    teleport = F.lit((1.0 - damping) / n)
     it = 0
     while it < max_iter:
-        prev = ranks
+        prev = x
         for _ in range(check_every):
-            contrib = wedges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("w")).alias("c")
+            contrib = wedges.join(side(x.select(F.col("node").alias("src"), "x")), "src").groupBy("dst").agg(
+                F.sum(F.col("x") * F.col("w")).alias("c")
             )
-            dmass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm")).withColumn("k", F.lit(0))
-            ranks = (
-                base.withColumn("k", F.lit(0))
-                .join(F.broadcast(dmass), "k")
-                .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                .select(
-                    "node",
-                    "dangling",
-                    (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / n)).alias("rank"),
-                )
+            x = base.join(side(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
+                "node", (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
             )
             it += 1
-        ranks = _cut(ranks)
-        delta = ranks.join(prev.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
+        x = _cut(x)
+        delta = x.join(side(prev.select("node", F.col("x").alias("old"))), "node").agg(
+            F.sum(F.abs(F.col("x") - F.col("old")))
         ).first()[0]
         if delta is not None and delta < tol:
             break
-    return ranks.select(F.col("node").alias("airport_iata"), "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").alias("airport_iata"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def busiest_origin(flights: DataFrame) -> DataFrame:

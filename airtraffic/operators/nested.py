@@ -97,33 +97,39 @@ def schema_drift_keys(lookups: DataFrame) -> DataFrame:
     ``lookups`` holds distinct lookups with ``lookup_id``, ``run_ts`` and a JSON
     ``payload``. Objects are opened level by level, but only along known paths, so
     each reported path has a known parent; list-typed columns are leaves and are
-    not entered. Keys are read with ``json_object_keys``, which tolerates repeated
-    keys, and sub-objects with ``get_json_object`` along known (plain) key paths.
+    not entered. All levels are built in one projection of each row with array
+    functions: each object is parsed once into its (key, text) entries, which keeps
+    repeated keys and gives nested objects as text for the next level. The table
+    is scanned once and shuffled once, by path.
     """
     known = sorted(known_prefixes())
     leaves = leaf_paths()
     internal = sorted(p for p in known if p not in leaves)
     depth = max(p.count(".") for p in known) + 1
-    base = lookups.where(F.json_object_keys("payload").isNotNull()).select("lookup_id", "run_ts", "payload")
 
-    unknown = []
-    level = base.select(
-        "lookup_id", "run_ts", "payload", F.lit("").alias("parent"), F.explode(F.json_object_keys("payload")).alias("key")
-    )
-    for _ in range(depth):
-        level = level.withColumn(
-            "path", F.when(F.col("parent") == "", F.col("key")).otherwise(F.concat_ws(".", "parent", "key"))
-        )
-        unknown.append(level.where(~F.col("path").isin(known)).select("path", "lookup_id", "run_ts"))
-        inner = level.where(F.col("path").isin(internal))
-        sub = F.call_function("get_json_object", F.col("payload"), F.concat(F.lit("$."), F.col("path")))
-        level = inner.select(
-            "lookup_id", "run_ts", "payload", F.col("path").alias("parent"), F.explode(F.json_object_keys(sub)).alias("key")
+    def entries(obj, prefix):
+        def entry(kv):
+            k = kv.getField("key")
+            path = k if prefix is None else F.concat(prefix, F.lit("."), k)
+            return F.struct(path.alias("path"), F.when(path.isin(internal), kv.getField("value")).alias("obj"))
+
+        return F.transform(F.map_entries(F.from_json(obj, "map<string,string>")), entry)
+
+    level = entries(F.col("payload"), None)
+    levels = [level]
+    for _ in range(depth - 1):
+        level = F.flatten(
+            F.transform(
+                F.filter(level, lambda e: e.getField("obj").isNotNull()),
+                lambda e: F.coalesce(entries(e.getField("obj"), e.getField("path")), F.array()),
+            )
         )
-    found = unknown[0]
-    for u in unknown[1:]:
-        found = found.unionByName(u)
-    return found.groupBy("path").agg(
+        levels.append(level)
+    rows = lookups.where(F.json_object_keys("payload").isNotNull()).select(
+        "lookup_id", "run_ts", F.explode(F.concat(*levels)).alias("e")
+    )
+    unknown = rows.select(F.col("e.path").alias("path"), "lookup_id", "run_ts").where(~F.col("path").isin(known))
+    return unknown.groupBy("path").agg(
         F.count_distinct("lookup_id").alias("payloads"),
         F.min("run_ts").alias("first_run_ts"),
         F.max("run_ts").alias("last_run_ts"),
