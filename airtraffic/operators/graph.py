@@ -70,12 +70,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     )
 
 
-# Largest node count for which the rank vector is broadcast to every task.
-BROADCAST_NODES = 200_000
-
-
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000, check_every: int = 10
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-13,
+    max_iter: int = 1000,
+    check_every: int = 5,
+    partitions: int | None = None,
 ) -> DataFrame:
     """PageRank of the directed graph with dangling nodes spread over all nodes.
 
@@ -86,41 +88,52 @@ def pagerank(
     reads the previous vector once, so plans grow linearly), and x is scaled to
     sum 1 at the end.
 
-    The vector has one row per node; when the node count is at most
-    ``BROADCAST_NODES`` it is broadcast to the tasks holding the edges, otherwise
-    joined by shuffle. The lineage is cut and convergence (L1 change below
-    ``tol``) checked every ``check_every`` iterations.
+    The weighted edges and the node list are stored once by ``checkpoint()``;
+    an iteration is a join of the vector with the edges, one shuffle grouping
+    contributions by destination, and a join back onto the node list. The lineage
+    is cut and convergence (L1 change below ``tol``) checked every
+    ``check_every`` iterations. Adaptive execution is paused inside the loop: it
+    would re-plan the remaining iterations after every stage, which costs more
+    than it saves on these small, fixed-shape stages.
     """
+    spark = nodes.sparkSession
     n = nodes.count()
     if n == 0:
         return nodes.select("airport_iata", F.lit(None).cast("double").alias("rank")).limit(0)
-    small = n <= BROADCAST_NODES
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    wedges = _cut(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    base = _cut(nodes.select(F.col("airport_iata").alias("node")))
+    wedges = _cut(
+        edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")).repartition(p, "src")
+    )
+    base = _cut(nodes.select(F.col("airport_iata").alias("node")).repartition(p, "node"))
     x = base.select("node", F.lit(1.0 / n).alias("x"))
     teleport = F.lit((1.0 - damping) / n)
-    it = 0
-    while it < max_iter:
-        prev = x
-        for _ in range(check_every):
-            contrib = wedges.join(side(x.select(F.col("node").alias("src"), "x")), "src").groupBy("dst").agg(
-                F.sum(F.col("x") * F.col("w")).alias("c")
-            )
-            x = base.join(side(contrib.withColumnRenamed("dst", "node")), "node", "left").select(
-                "node", (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-            )
-            it += 1
-        x = _cut(x)
-        delta = x.join(side(prev.select("node", F.col("x").alias("old"))), "node").agg(
-            F.sum(F.abs(F.col("x") - F.col("old")))
-        ).first()[0]
-        if delta is not None and delta < tol:
-            break
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        it = 0
+        while it < max_iter:
+            prev = x
+            for _ in range(check_every):
+                contrib = (
+                    x.select(F.col("node").alias("src"), "x")
+                    .join(wedges, "src")
+                    .groupBy("dst")
+                    .agg(F.sum(F.col("x") * F.col("w")).alias("c"))
+                    .select(F.col("dst").alias("node"), "c")
+                )
+                x = base.join(contrib, "node", "left").select(
+                    "node", (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+                )
+                it += 1
+            x = _cut(x)
+            delta = x.join(prev.select("node", F.col("x").alias("old")), "node").agg(
+                F.sum(F.abs(F.col("x") - F.col("old")))
+            ).first()[0]
+            if delta is not None and delta < tol:
+                break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("airport_iata"), (F.col("x") / F.lit(total)).alias("rank"))
 
