@@ -15,11 +15,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.runtime import parse_run_id, pin_utc, run_id_from_path, truncate_to_millis
+from ..functions.runtime import hour_columns, parse_run_id, pin_utc, run_id_from_path, truncate_to_millis
+from ..model import HOUR_COLUMNS
 from ..operators import shaping
 from ..sources.bronze import bronze_elements
-from ..sources.silver import SilverTable, write_silver
-from ..sources.tables import path_exists
+from ..sources.silver import SilverTable, incoming_hours, write_silver
+from ..sources.tables import checkpoint_root, path_exists
 
 
 def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, quarantine: str) -> DataFrame:
@@ -38,7 +39,8 @@ def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, qu
     ).withColumn("accepted", F.col("reason").isNull())
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        held = silver.read().select(truncate_to_millis("created_at_ts").alias("file_run_ts")).distinct()
+        hours = incoming_hours(classified.select(*hour_columns("file_run_ts").values()).toDF(*HOUR_COLUMNS))
+        held = silver.run_times(hours).select(truncate_to_millis("created_at_ts").alias("file_run_ts")).distinct()
         fresh = classified.join(held, "file_run_ts", "left_anti").select("file_path").distinct()
         fresh = fresh.withColumn("fresh", F.lit(True))
         per_file = classified.join(fresh, "file_path", "left").groupBy("file_path").agg(
@@ -46,6 +48,7 @@ def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, qu
             F.count(F.when(~F.col("accepted") & (F.col("reason") != "bad_file"), 1)).alias("rejected"),
             F.count(F.when(F.col("accepted") & F.col("fresh"), 1)).alias("appended"),
         )
+        checkpoint_root(spark)
         per_file = per_file.checkpoint(eager=True)
         (
             classified.where(~F.col("accepted"))

@@ -162,9 +162,10 @@ def test_gold_reports_read_back(spark, sf):
 
 
 def test_warehouse_load_hours_predicate(spark, sf):
-    name = "wh_" + work_dir(spark, "x").rsplit("-", 1)[-1]
+    location = work_dir(spark, "wh")
+    name = "wh_" + location.rsplit("-", 1)[-1]
     flights = spark.read.parquet(table_path(sf, "flights"))
-    first = warehouse.load_hours(flights, spark, name, warehouse.hour_filter(2025, 11, 30, 22))
-    again = warehouse.load_hours(flights, spark, name, warehouse.hour_filter(2025, 11, 30, 22))
+    first = warehouse.load_hours(flights, spark, name, warehouse.hour_filter(2025, 11, 30, 22), location)
+    again = warehouse.load_hours(flights, spark, name, warehouse.hour_filter(2025, 11, 30, 22), location)
     assert again == 0
     assert spark.table(name).count() == first
