@@ -10,6 +10,8 @@ a lost executor costs at most one iteration.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,21 @@ def route_edges(flights: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def fixed_plans(spark):
+    """Pause adaptive execution inside an iterative loop, restoring the setting after.
+
+    Each round is a few small stages of fixed shape; re-planning the remaining
+    rounds after every stage would cost more than it saves.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -52,6 +69,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = _cut(und.distinct())
     labels = _cut(nodes.select(F.col("airport_iata").alias("node"), F.col("airport_iata").alias("label")))
+    with fixed_plans(nodes.sparkSession):
+        labels = _propagate(und, labels, max_iter)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("airport_iata"), F.col("label").alias("component"), "component_size"
+    )
+
+
+def _propagate(und: DataFrame, labels: DataFrame, max_iter: int) -> DataFrame:
     for _ in range(max_iter):
         from_nbrs = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
         prop = labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label"))
@@ -64,10 +90,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = new
         if done:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("airport_iata"), F.col("label").alias("component"), "component_size"
-    )
+    return labels
 
 
 def pagerank(
@@ -92,9 +115,7 @@ def pagerank(
     an iteration is a join of the vector with the edges, one shuffle grouping
     contributions by destination, and a join back onto the node list. The lineage
     is cut and convergence (L1 change below ``tol``) checked every
-    ``check_every`` iterations. Adaptive execution is paused inside the loop: it
-    would re-plan the remaining iterations after every stage, which costs more
-    than it saves on these small, fixed-shape stages.
+    ``check_every`` iterations, with adaptive execution paused (:func:`fixed_plans`).
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -108,9 +129,7 @@ def pagerank(
     base = _cut(nodes.select(F.col("airport_iata").alias("node")).repartition(p, "node"))
     x = base.select("node", F.lit(1.0 / n).alias("x"))
     teleport = F.lit((1.0 - damping) / n)
-    aqe = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with fixed_plans(spark):
         it = 0
         while it < max_iter:
             prev = x
@@ -132,8 +151,6 @@ def pagerank(
             ).first()[0]
             if delta is not None and delta < tol:
                 break
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", aqe)
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("airport_iata"), (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -152,16 +169,17 @@ def hop_distance(source: DataFrame, edges: DataFrame, max_iter: int = 10000) ->
     """
     reached = _cut(source.select("node", F.lit(0).alias("hops")))
     frontier = reached.select("node")
-    for i in range(1, max_iter + 1):
-        nxt = (
-            edges.join(frontier.withColumnRenamed("node", "src"), "src")
-            .select(F.col("dst").alias("node"))
-            .distinct()
-            .join(reached, "node", "left_anti")
-        )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        reached = _cut(reached.unionByName(nxt.select("node", F.lit(i).alias("hops"))))
-        frontier = nxt
+    with fixed_plans(edges.sparkSession):
+        for i in range(1, max_iter + 1):
+            nxt = (
+                edges.join(frontier.withColumnRenamed("node", "src"), "src")
+                .select(F.col("dst").alias("node"))
+                .distinct()
+                .join(reached, "node", "left_anti")
+            )
+            nxt = _cut(nxt)
+            if nxt.isEmpty():
+                break
+            reached = _cut(reached.unionByName(nxt.select("node", F.lit(i).alias("hops"))))
+            frontier = nxt
     return reached.select(F.col("node").alias("airport_iata"), F.col("hops").cast("int"))
