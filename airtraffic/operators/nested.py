@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import arc_km, parse_coordinate
-from ..functions.text import epoch_text_to_ts
+from ..functions.text import epoch_text_to_ts, whole_seconds
 from ..model import known_prefixes, leaf_paths
 
 
@@ -33,17 +33,13 @@ def trail_points(flights: DataFrame) -> DataFrame:
     )
 
 
-def _number(c):
-    v = F.trim(c).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
-
 def usable_trail(trail) -> F.Column:
-    """Trail points whose lat, lng and ts read as numbers, sorted by ts then list position."""
+    """Trail points whose lat and lng read as numbers and ts as whole epoch seconds,
+    sorted by ts then list position."""
     indexed = F.transform(
         trail,
         lambda p, i: F.struct(
-            _number(p.getField("ts")).alias("t"),
+            whole_seconds(p.getField("ts")).alias("t"),
             i.alias("i"),
             parse_coordinate(p.getField("lat")).alias("lat"),
             parse_coordinate(p.getField("lng")).alias("lng"),

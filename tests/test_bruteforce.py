@@ -110,6 +110,17 @@ def _num(t):
     return v if math.isfinite(v) else None
 
 
+def _whole(t):
+    if t is None:
+        return None
+    s = t.strip()
+    body = s.lstrip("+-")
+    head, _, frac = body.partition(".")
+    if head.isdigit() and (frac == "" or set(frac) <= {"0"}) and (s.count(".") <= 1):
+        return int(head) * (-1 if s.startswith("-") else 1)
+    return None
+
+
 def test_trail_flown_distance(spark, sf):
     rows = duckdb.sql(f"select identification_id, created_at_ts, trail from '{sf}/flights.parquet'").fetchall()
     exp = []
@@ -118,7 +129,7 @@ def test_trail_flown_distance(spark, sf):
             continue
         pts = []
         for i, p in enumerate(trail):
-            la, lo, t = _num(p["lat"]), _num(p["lng"]), _num(p["ts"])
+            la, lo, t = _num(p["lat"]), _num(p["lng"]), _whole(p["ts"])
             if la is not None and lo is not None and t is not None:
                 pts.append((t, i, la, lo))
         pts.sort()
