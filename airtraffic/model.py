@@ -231,3 +231,8 @@ def known_prefixes() -> set[str]:
 def leaf_paths() -> set[str]:
     """Dotted key paths of the 94 payload columns."""
     return {".".join(p) for p in payload_paths()}
+
+
+def list_paths() -> set[str]:
+    """Dotted key paths of the list-typed payload columns."""
+    return {n.replace(SEP, ".") for n, t in PAYLOAD_COLUMNS if isinstance(t, T.ArrayType)}

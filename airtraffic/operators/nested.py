@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import arc_km, parse_coordinate
 from ..functions.text import epoch_text_to_ts, whole_seconds
-from ..model import known_prefixes, leaf_paths
+from ..model import known_prefixes, list_paths
 
 
 def trail_points(flights: DataFrame) -> DataFrame:
@@ -92,22 +92,23 @@ def schema_drift_keys(lookups: DataFrame) -> DataFrame:
 
     ``lookups`` holds distinct lookups with ``lookup_id``, ``run_ts`` and a JSON
     ``payload``. Objects are opened level by level, but only along known paths, so
-    each reported path has a known parent; list-typed columns are leaves and are
-    not entered. All levels are built in one projection of each row with array
+    each reported path has a known parent; a known column holding an object (such
+    as an owner record where text is expected) is opened too, while list-typed
+    columns are not entered. All levels are built in one projection of each row with array
     functions: each object is parsed once into its (key, text) entries, which keeps
     repeated keys and gives nested objects as text for the next level. The table
     is scanned once and shuffled once, by path.
     """
     known = sorted(known_prefixes())
-    leaves = leaf_paths()
-    internal = sorted(p for p in known if p not in leaves)
-    depth = max(p.count(".") for p in known) + 1
+    # Every known path is opened when it holds an object, except list-typed columns.
+    openable = sorted(set(known) - list_paths())
+    depth = max(p.count(".") for p in known) + 2
 
     def entries(obj, prefix):
         def entry(kv):
             k = kv.getField("key")
             path = k if prefix is None else F.concat(prefix, F.lit("."), k)
-            return F.struct(path.alias("path"), F.when(path.isin(internal), kv.getField("value")).alias("obj"))
+            return F.struct(path.alias("path"), F.when(path.isin(openable), kv.getField("value")).alias("obj"))
 
         return F.transform(F.map_entries(F.from_json(obj, "map<string,string>")), entry)
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from airtraffic import jobs
-from airtraffic.model import known_prefixes, leaf_paths
+from airtraffic.model import known_prefixes, list_paths
 
 
 @pytest.fixture(scope="module")
@@ -144,7 +144,7 @@ def test_trail_flown_distance(spark, sf):
 
 
 def test_schema_drift_keys(spark, sf):
-    known, leaves = known_prefixes(), leaf_paths()
+    known, lists = known_prefixes(), list_paths()
     rows = duckdb.sql(
         f"select distinct on (lookup_id) lookup_id, run_ts, payload from '{sf}/detail_payloads.parquet'"
     ).fetchall()
@@ -158,7 +158,7 @@ def test_schema_drift_keys(spark, sf):
                 found[path].add(lid)
                 firsts[path] = min(firsts.get(path, ts), ts)
                 lasts[path] = max(lasts.get(path, ts), ts)
-            elif path not in leaves and isinstance(v, dict):
+            elif path not in lists and isinstance(v, dict):
                 walk(v, path, lid, ts)
 
     for lid, ts, p in rows:
