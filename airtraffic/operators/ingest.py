@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import LAT_STEP, LON_STEP, tile_id
+from .quantiles import nearest_rank_quantiles, quantile_columns
 
 
 def tile_grid(spark: SparkSession, lat_step: int = LAT_STEP, lon_step: int = LON_STEP) -> DataFrame:
@@ -160,19 +161,22 @@ def lookup_latency(lookups: DataFrame, late_after_s: float = 7200.0) -> DataFram
     """Per run: lookups, nearest-rank p50 and p95 latency, max latency, and late lookups.
 
     Latency is fetched_at minus run_ts in seconds with microseconds kept. Each
-    lookup_id counts once.
+    lookup_id counts once. The percentiles are exact without sorting a run in one
+    task (:func:`airtraffic.operators.quantiles.nearest_rank_quantiles`).
     """
     lat = lookups.dropDuplicates(["lookup_id"]).select(
         "run_ts",
         ((F.unix_micros("fetched_at") - F.unix_micros("run_ts")) / F.lit(1e6)).alias("latency_s"),
     )
-    return lat.groupBy("run_ts").agg(
+    totals = lat.groupBy("run_ts").agg(
         F.count(F.lit(1)).alias("lookups"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_s)").alias("p50_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_s)").alias("p95_s"),
         F.max("latency_s").alias("max_s"),
         F.count(F.when(F.col("latency_s") > late_after_s, 1)).alias("late"),
     )
+    q = quantile_columns(
+        nearest_rank_quantiles(lat, ["run_ts"], "latency_s", [0.5, 0.95]), ["run_ts"], {0.5: "p50_s", 0.95: "p95_s"}
+    )
+    return totals.join(q.drop("n"), "run_ts", "left").select("run_ts", "lookups", "p50_s", "p95_s", "max_s", "late")
 
 
 def tile_density(listings: DataFrame) -> DataFrame:

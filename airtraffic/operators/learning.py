@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import arc_km, parse_coordinate
 from ..functions.text import whole_seconds
+from .quantiles import nearest_rank_quantiles
 
 DELAY_FEATURES = [
     "airline_code_icao",
@@ -75,7 +76,8 @@ def delay_regression(flights: DataFrame, test_days: int = 6) -> tuple[DataFrame,
     train, test = split_by_last_days(delay_examples(flights), test_days)
     model = delay_pipeline().fit(train)
     predicted = model.transform(test).select("label", "prediction", *DELAY_FEATURES, "day")
-    median = train.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY label)")).first()[0]
+    # The lower median of the train labels, found without sorting them in one task.
+    median = nearest_rank_quantiles(train, [], "label", [0.5]).first()["value"]
     summary = predicted.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("label") - F.lit(median))).alias("mae_baseline"),
