@@ -50,3 +50,11 @@ def test_counts_are_partially_aggregated(spark, data_dir):
     flights = read_table(spark, os.path.join(data_dir, "sf0.01"), "flights")
     p = plan(reports.live_flights_count_by_airline(flights))
     assert "partial_count" in p
+
+
+@pytest.mark.parametrize("name", ["cap_flights", "busiest_routes_per_run", "top_models_per_airline"])
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir, name):
+    from airtraffic import jobs
+
+    p = plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")))
+    assert p.count("WindowGroupLimit") == 2
