@@ -25,9 +25,16 @@ LOOKUP_SCHEMA = (
 )
 
 
-def deliveries_once(stream: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """Each lookup once. Copies of a delivery are equal, fetched_at included, so the
-    key (lookup_id, fetched_at) lets the watermark on fetched_at evict old keys."""
+def deliveries_once(stream: DataFrame, delay: str = "2 days") -> DataFrame:
+    """Each lookup once.
+
+    Copies of a delivery are equal, fetched_at included, so the key (lookup_id,
+    fetched_at) lets the watermark on fetched_at evict old keys: the state holds
+    about ``delay`` of deliveries. fetched_at is the arrival time, so only a
+    delivery that reaches the stream more than ``delay`` after newer ones would
+    count as late; lateness relative to the run (fetched_at far after run_ts)
+    plays no part.
+    """
     return stream.withWatermark("fetched_at", delay).dropDuplicates(["lookup_id", "fetched_at"])
 
 

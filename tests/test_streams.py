@@ -118,3 +118,43 @@ def test_flight_sessions(spark, sf):
         exp.append((fid, start, last, n))
     got = jobs.stream_flight_sessions(spark, sf).collect()
     assert rows_of(got) == rows_of(exp)
+
+
+def test_landing_resumes_across_batches_and_restarts(spark, sf):
+    from airtraffic.sources.tables import work_dir
+    from airtraffic.streaming import common, lookups
+
+    # Deliveries of the table split into files in arrival order, as a landing folder would receive them.
+    base = work_dir(spark, "landing-test")
+    rows = spark.read.parquet(f"{sf}/detail_payloads.parquet").orderBy("fetched_at").collect()
+    schema = spark.read.parquet(f"{sf}/detail_payloads.parquet").schema
+    chunks = [rows[k * len(rows) // 6:(k + 1) * len(rows) // 6] for k in range(6)]
+    landing, out, ck = f"{base}/landing", f"{base}/out", f"{base}/ck"
+    for k in range(3):
+        spark.createDataFrame(chunks[k], schema).coalesce(1).write.mode("append").parquet(landing)
+    common.drain(lambda: lookups.land_raw(common.table_stream(spark, landing, max_files_per_trigger=1), out, ck))
+    first = lookups.read_landed(spark, out).count()
+    for k in range(3, 6):
+        spark.createDataFrame(chunks[k], schema).coalesce(1).write.mode("append").parquet(landing)
+    common.drain(lambda: lookups.land_raw(common.table_stream(spark, landing, max_files_per_trigger=1), out, ck))
+    got = lookups.read_landed(spark, out).select(*schema.names)
+    exp = duck(sf).sql("select distinct * from detail_payloads").fetchall()
+    assert 0 < first < len(exp)
+    assert rows_of(got.collect()) == rows_of(exp)
+
+
+def test_flight_state_upserts_across_batches(spark, sf):
+    from airtraffic.sources.tables import work_dir
+    from airtraffic.streaming import common, lookups
+
+    base = work_dir(spark, "state-test")
+    src = spark.read.parquet(f"{sf}/detail_payloads.parquet")
+    rows, schema = src.orderBy("fetched_at").collect(), src.schema
+    landing, state, ck = f"{base}/landing", f"{base}/state", f"{base}/ck"
+    for k in range(4):
+        part = rows[k * len(rows) // 4:(k + 1) * len(rows) // 4]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        common.drain(lambda: lookups.flight_state(common.table_stream(spark, landing, max_files_per_trigger=1), state, ck))
+    got = lookups.read_flight_state(spark, state).collect()
+    single = jobs.stream_flight_state(spark, sf).collect()
+    assert rows_of(got) == rows_of(single)
