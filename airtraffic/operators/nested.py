@@ -112,19 +112,22 @@ def schema_drift_keys(lookups: DataFrame) -> DataFrame:
 
         return F.transform(F.map_entries(F.from_json(obj, "map<string,string>")), entry)
 
-    level = entries(F.col("payload"), None)
-    levels = [level]
-    for _ in range(depth - 1):
-        level = F.flatten(
-            F.transform(
-                F.filter(level, lambda e: e.getField("obj").isNotNull()),
-                lambda e: F.coalesce(entries(e.getField("obj"), e.getField("path")), F.array()),
-            )
-        )
-        levels.append(level)
     rows = lookups.where(F.json_object_keys("payload").isNotNull()).select(
-        "lookup_id", "run_ts", F.explode(F.concat(*levels)).alias("e")
+        "lookup_id", "run_ts", entries(F.col("payload"), None).alias("l0")
     )
+    # Each level is its own column, so it is computed once and read by the next.
+    for d in range(1, depth):
+        prev = F.col(f"l{d - 1}")
+        rows = rows.withColumn(
+            f"l{d}",
+            F.flatten(
+                F.transform(
+                    F.filter(prev, lambda e: e.getField("obj").isNotNull()),
+                    lambda e: F.coalesce(entries(e.getField("obj"), e.getField("path")), F.array()),
+                )
+            ),
+        )
+    rows = rows.select("lookup_id", "run_ts", F.explode(F.concat(*[f"l{d}" for d in range(depth)])).alias("e"))
     unknown = rows.select(F.col("e.path").alias("path"), "lookup_id", "run_ts").where(~F.col("path").isin(known))
     return unknown.groupBy("path").agg(
         F.count_distinct("lookup_id").alias("payloads"),
