@@ -147,29 +147,45 @@ KNOT_KMH = 1.852
 
 
 def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
-    """Predicted arrival of each live row from its trail, route and own history.
+    """Predicted arrival of each live row from its history, trail and route.
 
-    The newest usable trail point gives the position and time of the fix.
-    Remaining distance is the great circle from there to the destination
-    airport; the speed used is the mean of the trail's reported ground speeds at
-    or above ``min_speed_kt`` (taxiing points left out). The reported estimate is
-    kept beside the prediction, with the difference in minutes.
+    History: the arrival estimate the same flight reported in its latest earlier
+    run. Rows are first reduced to one per (flight, run), so the window that finds
+    the earlier run holds at most one row per run for any flight id, however many
+    rows share it.
+
+    Trail and route, used when the flight has no earlier run: the newest usable
+    trail point gives the position and time of the fix; the remaining great-circle
+    distance to the destination airport is divided by the mean of the trail's
+    ground speeds at or above ``min_speed_kt`` (taxiing points left out).
+
+    The reported estimate of the row itself is kept beside the prediction, with
+    the difference in minutes; ``method`` says which estimate was used.
     """
     from .nested import usable_trail
 
+    reported = whole_seconds("time_estimated_arrival")
+    per_run = (
+        flights.where(F.col("identification_id").isNotNull())
+        .groupBy("identification_id", "created_at_ts")
+        .agg(F.max(reported).alias("eta_s"))
+    )
+    w = Window.partitionBy("identification_id").orderBy("created_at_ts")
+    history = per_run.select(
+        "identification_id",
+        "created_at_ts",
+        F.last("eta_s", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("history_eta_s"),
+    )
+
     rows = flights.where(F.col("status_live")).select(
         "identification_id",
         "created_at_ts",
         "trail",
-        parse_coordinate("airport_origin_position_latitude").alias("o_lat"),
-        parse_coordinate("airport_origin_position_longitude").alias("o_lon"),
         parse_coordinate("airport_destination_position_latitude").alias("d_lat"),
         parse_coordinate("airport_destination_position_longitude").alias("d_lon"),
-        whole_seconds("time_estimated_arrival").alias("reported_eta_s"),
-        whole_seconds("time_real_departure").alias("departure_s"),
+        reported.alias("reported_eta_s"),
     )
-    pts = usable_trail(F.col("trail"))
-    rows = rows.withColumn("pts", pts).where(F.size("pts") > 0)
+    rows = rows.withColumn("pts", usable_trail(F.col("trail")))
     last = F.element_at("pts", -1)
     speeds = F.filter(
         F.transform("trail", lambda p: p.getField("spd")), lambda v: v.isNotNull() & (v >= min_speed_kt)
@@ -179,20 +195,24 @@ def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
         "identification_id",
         "created_at_ts",
         "reported_eta_s",
-        "departure_s",
-        last.getField("t").alias("fix_s"),
-        arc_km(last.getField("lat"), last.getField("lng"), F.col("d_lat"), F.col("d_lon")).alias("remaining_km"),
-        arc_km(F.col("o_lat"), F.col("o_lon"), last.getField("lat"), last.getField("lng")).alias("flown_direct_km"),
+        F.when(F.size("pts") > 0, last.getField("t")).alias("fix_s"),
+        F.when(
+            F.size("pts") > 0, arc_km(last.getField("lat"), last.getField("lng"), F.col("d_lat"), F.col("d_lon"))
+        ).alias("remaining_km"),
         F.when(F.size(speeds) > 0, mean_kt * KNOT_KMH).alias("speed_kmh"),
     )
-    hours = F.col("remaining_km") / F.col("speed_kmh")
-    eta = F.col("fix_s") + hours * 3600.0
-    return rows.select(
+    trail_eta = F.col("fix_s") + F.col("remaining_km") / F.col("speed_kmh") * 3600.0
+    joined = rows.join(history, ["identification_id", "created_at_ts"], "left")
+    eta = F.coalesce(F.col("history_eta_s").cast("double"), trail_eta)
+    method = F.when(F.col("history_eta_s").isNotNull(), F.lit("history")).when(trail_eta.isNotNull(), F.lit("trail"))
+    return joined.select(
         "identification_id",
         "created_at_ts",
         "remaining_km",
         "speed_kmh",
+        method.alias("method"),
         F.timestamp_seconds(eta.cast("bigint")).alias("predicted_arrival_ts"),
+        F.timestamp_seconds(trail_eta.cast("bigint")).alias("trail_arrival_ts"),
         F.timestamp_seconds("reported_eta_s").alias("reported_arrival_ts"),
         ((eta - F.col("reported_eta_s")) / 60.0).alias("minutes_from_reported"),
     )

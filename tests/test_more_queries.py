@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import timezone
 import os
 from collections import defaultdict
 
@@ -141,3 +142,26 @@ def test_flatten_nested_keeps_every_leaf(spark, sf):
         if isinstance(obj, dict):
             ident = (obj.get("identification") or {}).get("id")
             assert sample[lid] == (None if ident is None else str(ident))
+
+
+def test_eta_history_uses_only_earlier_runs(spark, sf):
+    rows = duck(sf).sql(
+        """select identification_id, created_at_ts, max(try_cast(time_estimated_arrival as bigint)) eta
+           from flights where identification_id is not null group by all"""
+    ).fetchall()
+    by_flight = {}
+    for fid, ts, eta in rows:
+        by_flight.setdefault(fid, []).append((ts.astimezone(timezone.utc).replace(tzinfo=None), eta))
+    expected = {}
+    for fid, seen in by_flight.items():
+        seen.sort()
+        last = None
+        for ts, eta in seen:
+            expected[(fid, ts)] = last
+            if eta is not None:
+                last = eta
+    got = jobs.eta_prediction(spark, sf).where("method = 'history'").collect()
+    assert got
+    for r in got:
+        want = expected[(r.identification_id, r.created_at_ts)]
+        assert int(r.predicted_arrival_ts.replace(tzinfo=timezone.utc).timestamp()) == want
