@@ -19,7 +19,7 @@ from ..functions.runtime import hour_columns, parse_run_id, pin_utc, run_id_from
 from ..model import HOUR_COLUMNS
 from ..operators import shaping
 from ..sources.bronze import bronze_elements
-from ..sources.silver import SilverTable, incoming_hours, write_silver
+from ..sources.silver import SilverTable, incoming_hours, without_runs, write_silver
 from ..sources.tables import checkpoint_root, path_exists
 
 
@@ -40,8 +40,8 @@ def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, qu
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         hours = incoming_hours(classified.select(*hour_columns("file_run_ts").values()).toDF(*HOUR_COLUMNS))
-        held = silver.run_times(hours).select(truncate_to_millis("created_at_ts").alias("file_run_ts")).distinct()
-        fresh = classified.join(held, "file_run_ts", "left_anti").select("file_path").distinct()
+        held = silver.run_times(hours).select(truncate_to_millis("created_at_ts").alias("created_at_ts"))
+        fresh = without_runs(classified, held, "file_run_ts").select("file_path").distinct()
         fresh = fresh.withColumn("fresh", F.lit(True))
         per_file = classified.join(fresh, "file_path", "left").groupBy("file_path").agg(
             F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
