@@ -20,8 +20,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import checkpoint_root
+
 _ONE = "_all"
 
+# Largest number of (group, probability) bound rows that is broadcast.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    sc = df.sparkSession.sparkContext
+    return bool(sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None))
+
 
 def nearest_rank_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000
@@ -54,7 +64,17 @@ def nearest_rank_quantiles(
     per_q = per_q.withColumn(
         "r", F.greatest(F.ceil(F.col("q") * F.col("n") - F.lit(1e-9)), F.lit(1)).cast("long")
     )
-    bounded = rows.join(per_q.select(*group, "q", "lo", "hi"), group)
+    # One bounds row per group and probability. All rows of a hot group share one
+    # key, so the bounds are broadcast (size checked) rather than joined by shuffle.
+    if _has_checkpoint_dir(df):
+        checkpoint_root(df.sparkSession)
+        per_q = per_q.checkpoint(eager=True)
+    else:
+        per_q = per_q.cache()
+    bounds = per_q.select(*group, "q", "lo", "hi")
+    if per_q.count() <= MAX_BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
+    bounded = rows.join(bounds, group)
     below = bounded.groupBy(*group, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
     cands = bounded.where(F.col("_v").between(F.col("lo"), F.col("hi"))).select(*group, "q", "_v")
     w = Window.partitionBy(*group, "q").orderBy("_v")

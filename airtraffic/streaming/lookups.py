@@ -16,6 +16,7 @@ from ..functions.runtime import hour_columns
 from ..functions.text import error_class
 from ..model import HOUR_COLUMNS
 from ..operators import shaping
+from ..sources.silver import without_runs
 from ..sources.tables import checkpoint_root, path_exists
 from .common import JSON_TS
 
@@ -151,7 +152,7 @@ def silver_stream(stream: DataFrame, held_runs: DataFrame, out: str, checkpoint:
     are skipped. Late deliveries go to their run's hour folder.
     """
     c = shaping.classify_lookups(deliveries_once(stream))
-    rows = shaping.silver_rows(c).join(held_runs, "created_at_ts", "left_anti")
+    rows = without_runs(shaping.silver_rows(c), held_runs)
     return (
         rows.writeStream.format("parquet")
         .option("path", out)
