@@ -180,3 +180,18 @@ def test_etl_cap_limits_lookups(spark, sf):
     stages = dict(snapshot.etl_run(spark, listings, lookups, table, layout, cap=5).collect())
     assert stages["listed"] <= 5
     assert stages["accepted"] + stages["rejected"] <= 5 * 2
+
+
+def test_gold_replaces_an_uncommitted_folder(spark):
+    from airtraffic.sources import gold
+
+    path = work_dir(spark, "gold-partial") + "/report"
+    df = spark.createDataFrame([("a", 2), ("b", 1)], "k string, count long")
+    # A folder as a failed write leaves it: files but no commit marker.
+    spark.createDataFrame([("stale", 9)], "k string, count long").write.csv(path)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, False)
+    assert gold.write_report(df, path, small=True)
+    assert sorted(tuple(r) for r in gold.read_report(spark, path).collect()) == [("a", "2"), ("b", "1")]
+    assert not gold.write_report(df, path, small=True)
