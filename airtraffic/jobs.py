@@ -208,6 +208,10 @@ def eta_prediction(spark: SparkSession, root: str) -> DataFrame:
     return learning.eta_predictions(_flights(spark, root))
 
 
+def eta_error_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return learning.eta_error_by_airline(learning.eta_predictions(_flights(spark, root)))
+
+
 # Listings and lookups -----------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import arc_km, parse_coordinate
 from ..functions.text import whole_seconds
-from .quantiles import nearest_rank_quantiles
+from .quantiles import join_null_safe, nearest_rank_quantiles, quantile_columns
 
 DELAY_FEATURES = [
     "airline_code_icao",
@@ -180,6 +180,7 @@ def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
     rows = flights.where(F.col("status_live")).select(
         "identification_id",
         "created_at_ts",
+        "airline_code_icao",
         "trail",
         parse_coordinate("airport_destination_position_latitude").alias("d_lat"),
         parse_coordinate("airport_destination_position_longitude").alias("d_lon"),
@@ -194,6 +195,7 @@ def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
     rows = rows.select(
         "identification_id",
         "created_at_ts",
+        "airline_code_icao",
         "reported_eta_s",
         F.when(F.size("pts") > 0, last.getField("t")).alias("fix_s"),
         F.when(
@@ -208,6 +210,7 @@ def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
     return joined.select(
         "identification_id",
         "created_at_ts",
+        "airline_code_icao",
         "remaining_km",
         "speed_kmh",
         method.alias("method"),
@@ -216,3 +219,21 @@ def eta_predictions(flights: DataFrame, min_speed_kt: int = 50) -> DataFrame:
         F.timestamp_seconds("reported_eta_s").alias("reported_arrival_ts"),
         ((eta - F.col("reported_eta_s")) / 60.0).alias("minutes_from_reported"),
     )
+
+
+def eta_error_by_airline(predictions: DataFrame) -> DataFrame:
+    """Per airline and method: how far predicted arrivals fall from the reported ones.
+
+    Over rows with both a prediction and a reported estimate: rows, mean absolute
+    error in minutes, and the exact median and 90th percentile of the absolute
+    error (nearest rank, computed without sorting an airline in one task).
+    """
+    errs = predictions.where(F.col("minutes_from_reported").isNotNull()).select(
+        "airline_code_icao", "method", F.abs("minutes_from_reported").alias("err")
+    )
+    keys = ["airline_code_icao", "method"]
+    totals = errs.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.avg("err").alias("mean_abs_min"))
+    q = quantile_columns(nearest_rank_quantiles(errs, keys, "err", [0.5, 0.9]), keys, {0.5: "p50_abs_min", 0.9: "p90_abs_min"})
+    return join_null_safe(totals, q.drop("n"), keys, "left").select(
+        *keys, "rows", "mean_abs_min", "p50_abs_min", "p90_abs_min"
+    )

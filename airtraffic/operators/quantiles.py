@@ -33,6 +33,16 @@ def _has_checkpoint_dir(df: DataFrame) -> bool:
     return bool(sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` treating NULL as equal to NULL (a NULL key is its own group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
 def nearest_rank_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10000
 ) -> DataFrame:
@@ -74,13 +84,15 @@ def nearest_rank_quantiles(
     bounds = per_q.select(*group, "q", "lo", "hi")
     if per_q.count() <= MAX_BROADCAST_GROUPS:
         bounds = F.broadcast(bounds)
-    bounded = rows.join(bounds, group)
+    bounded = join_null_safe(rows, bounds, group)
     below = bounded.groupBy(*group, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
     cands = bounded.where(F.col("_v").between(F.col("lo"), F.col("hi"))).select(*group, "q", "_v")
     w = Window.partitionBy(*group, "q").orderBy("_v")
     ranked = cands.withColumn("_k", F.row_number().over(w))
-    target = per_q.join(below, [*group, "q"]).select(*group, "q", "n", (F.col("r") - F.col("below")).alias("_k"))
-    out = ranked.join(target, [*group, "q", "_k"]).select(*group, "n", "q", F.col("_v").alias("value"))
+    target = join_null_safe(per_q, below, [*group, "q"]).select(
+        *group, "q", "n", (F.col("r") - F.col("below")).alias("_k")
+    )
+    out = join_null_safe(ranked, target, [*group, "q", "_k"]).select(*group, "n", "q", F.col("_v").alias("value"))
     return out.drop(_ONE) if not keys else out
 
 

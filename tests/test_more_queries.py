@@ -165,3 +165,20 @@ def test_eta_history_uses_only_earlier_runs(spark, sf):
     for r in got:
         want = expected[(r.identification_id, r.created_at_ts)]
         assert int(r.predicted_arrival_ts.replace(tzinfo=timezone.utc).timestamp()) == want
+
+
+def test_eta_error_by_airline(spark, sf):
+    preds = jobs.eta_prediction(spark, sf).collect()
+    groups = defaultdict(list)
+    for r in preds:
+        if r.minutes_from_reported is not None:
+            groups[(r.airline_code_icao, r.method)].append(abs(r.minutes_from_reported))
+    got = {(r.airline_code_icao, r.method): r for r in jobs.eta_error_by_airline(spark, sf).collect()}
+    assert set(got) == set(groups)
+    for k, errs in groups.items():
+        errs.sort()
+        n = len(errs)
+        assert got[k].rows == n
+        assert abs(got[k].mean_abs_min - sum(errs) / n) < 1e-6
+        assert got[k].p50_abs_min == errs[max(math.ceil(0.5 * n - 1e-9), 1) - 1]
+        assert got[k].p90_abs_min == errs[max(math.ceil(0.9 * n - 1e-9), 1) - 1]

@@ -27,3 +27,9 @@ def test_global_group(spark):
     df = spark.createDataFrame([(float(x),) for x in [5, 1, 4, 2, 3, 3]], "v double")
     got = nearest_rank_quantiles(df, [], "v", [0.5]).first()
     assert got.value == 3.0 and got.n == 6
+
+
+def test_null_key_is_its_own_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
+    got = {r.g: r.value for r in nearest_rank_quantiles(df, ["g"], "v", [0.5]).collect()}
+    assert got == {None: 1.0, "a": 2.0}
