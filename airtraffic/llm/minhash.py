@@ -42,10 +42,10 @@ def _borrowed(bins: Column, filled: Column, i: Column) -> Column:
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the fingerprint of ``text``, an array of one number from 0 to 255 for each bin.
+    """Add column ``name``: the fingerprint of ``text``, an array of one byte for each bin.
 
     Shingles are five words between white space; a shorter text is one shingle. A text
-    without words (null, empty, blank) has the fingerprint of all zeros.
+    without words (null, empty, blank) has -128 in every bin.
     """
     trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(_WHITE))
     words = F.array_remove(F.split(trimmed, r"[ \t-\r]+"), "")
@@ -61,8 +61,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     b = F.col(f"{name}_bins")
     step = step.select("*", F.filter(b, lambda v: _filled(v).isNotNull()).alias(f"{name}_filled"))
     f = F.col(f"{name}_filled")
-    low = F.transform(b, lambda _, i: F.coalesce(_borrowed(b, f, i), F.lit(0)).bitwiseAND(F.lit(255)).cast("smallint"))
-    return step.select("*", F.when(F.size(f) > 0, low).otherwise(F.array_repeat(F.lit(0).cast("smallint"), BINS)).alias(name)).drop(f"{name}_bins", f"{name}_filled")
+    low = F.transform(b, lambda _, i: (F.coalesce(_borrowed(b, f, i), F.lit(0)).bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+    return step.select("*", F.when(F.size(f) > 0, low).otherwise(F.array_repeat(F.lit(-128).cast("tinyint"), BINS)).alias(name)).drop(f"{name}_bins", f"{name}_filled")
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
@@ -74,5 +74,5 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 def as_text(fingerprint: Column | str) -> Column:
     """A fingerprint as a string of two hex digits for each bin."""
-    digits = F.transform(fingerprint, lambda x: F.lpad(F.hex(x.cast("long")), 2, "0"))
+    digits = F.transform(fingerprint, lambda x: F.lpad(F.hex(x.cast("long") + 128), 2, "0"))
     return F.lower(F.array_join(digits, ""))
