@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids a worker keeps at most (some 200 MB); beyond that it starts afresh.
-MAX_WORDS = 1_000_000
+#: Words whose ids a worker keeps at most (some 100 MB); beyond that it starts afresh.
+MAX_WORDS = 500_000
 #: Special tokens begin so; their case matters.
 _SPECIAL = "<|"
 #: Letters before this one have one lower-case form and nothing to normalise.
