@@ -19,11 +19,12 @@ def _col(c: Column | str) -> Column:
 def parse_coordinate(text: Column | str) -> Column:
     """Decimal degrees from text; NULL for NULL, empty, unparseable, NaN or infinite text.
 
-    Surrounding white space is ignored. ``try_cast`` keeps ANSI mode from failing
-    the task on bad input, and accepts 'NaN'/'Infinity', which are mapped to NULL.
+    Surrounding white space is ignored. Only plain decimal notation, with or without an
+    exponent, is a number: a cast alone would also read '48.5d' and '0x1p3'.
     """
-    v = F.trim(_col(text).cast("string")).try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    t = F.trim(_col(text).cast("string"))
+    v = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def central_angle_cos(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

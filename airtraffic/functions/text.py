@@ -22,12 +22,17 @@ def error_class(error: Column | str = "error") -> Column:
     return F.trim(F.substring_index(c, ":", 1))
 
 
+# Seconds from year 1 to the end of year 9999: what a timestamp can show.
+MIN_SECONDS, MAX_SECONDS = -62_135_596_800, 253_402_300_799
+
+
 def whole_seconds(text: Column | str) -> Column:
-    """Text read as a whole number (optionally signed, a zero fraction allowed); else NULL."""
+    """Text read as a whole number (optionally signed, a zero fraction allowed); NULL if it isn't one or doesn't fit."""
     c = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), c.try_cast("decimal(38,6)").cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), c.try_cast("decimal(38,6)").try_cast("bigint"))
 
 
 def epoch_text_to_ts(text: Column | str) -> Column:
-    """Epoch seconds given as whole-number text, as a timestamp; NULL if not whole."""
-    return F.timestamp_seconds(whole_seconds(text))
+    """Epoch seconds given as whole-number text, as a timestamp; NULL if not whole or beyond year 9999."""
+    seconds = whole_seconds(text)
+    return F.timestamp_seconds(F.when(seconds.between(MIN_SECONDS, MAX_SECONDS), seconds))

@@ -252,15 +252,11 @@ def tile_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skip_failed_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """Classify every lookup once; rejected ones are stored apart with their reason."""
+    """Classify every lookup; the rejected ones are stored apart with their reason."""
     out = work_dir(spark, "lookups")
     c = shaping.classify_lookups(shaping.distinct_lookups(_lookups(spark, root)))
-    c.select("lookup_id", "run_ts", "flight_id", "accepted", "reason", "error", "payload").write.partitionBy(
-        "accepted"
-    ).parquet(out)
-    stored = spark.read.parquet(out)
-    stored.where(~F.col("accepted")).write.parquet(f"{out}-rejected")
-    return stored.select("lookup_id", "run_ts", "flight_id", "accepted", "reason")
+    shaping.rejected_rows(c, ["lookup_id", "run_ts", "flight_id", "error", "payload"]).write.parquet(out)
+    return c.select("lookup_id", "run_ts", "flight_id", "accepted", "reason")
 
 
 def payload_validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +266,7 @@ def payload_validation_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def flatten_nested(spark: SparkSession, root: str, sampling_ratio: float = 1.0) -> DataFrame:
+def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
     """Flatten raw records of any shape: their schema is inferred by Spark's JSON
     reader over the valid object payloads, then every leaf becomes a column."""
     out = work_dir(spark, "records")
@@ -282,7 +278,7 @@ def flatten_nested(spark: SparkSession, root: str, sampling_ratio: float = 1.0)
         ).alias("value")
     )
     lines.write.text(out)
-    records = spark.read.option("samplingRatio", sampling_ratio).json(out)
+    records = spark.read.json(out)
     return shaping.flatten_struct(records, "record")
 
 

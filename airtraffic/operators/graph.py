@@ -11,6 +11,7 @@ a lost executor costs at most one iteration.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Undirected connected groups: each node gets the smallest code of its group.
 
     Min-label propagation, each round followed by a pointer jump (a node takes its
@@ -70,15 +71,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     und = _cut(und.distinct())
     labels = _cut(nodes.select(F.col("airport_iata").alias("node"), F.col("airport_iata").alias("label")))
     with fixed_plans(nodes.sparkSession):
-        labels = _propagate(und, labels, max_iter)
+        labels = _propagate(und, labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("airport_iata"), F.col("label").alias("component"), "component_size"
     )
 
 
-def _propagate(und: DataFrame, labels: DataFrame, max_iter: int) -> DataFrame:
-    for _ in range(max_iter):
+def _propagate(und: DataFrame, labels: DataFrame) -> DataFrame:
+    done = False
+    while not done:
         from_nbrs = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
         prop = labels.unionByName(from_nbrs).groupBy("node").agg(F.min("label").alias("label"))
         parent = prop.select(F.col("node").alias("p_node"), F.col("label").alias("p_label"))
@@ -88,8 +90,6 @@ def _propagate(und: DataFrame, labels: DataFrame, max_iter: int) -> DataFrame:
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         done = changed.isEmpty()
         labels = new
-        if done:
-            break
     return labels
 
 
@@ -98,7 +98,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-13,
-    max_iter: int = 1000,
     check_every: int = 5,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -130,8 +129,9 @@ def pagerank(
     x = base.select("node", F.lit(1.0 / n).alias("x"))
     teleport = F.lit((1.0 - damping) / n)
     with fixed_plans(spark):
-        it = 0
-        while it < max_iter:
+        delta = None
+        while delta is None or delta >= tol:
+            last = delta
             prev = x
             for _ in range(check_every):
                 contrib = (
@@ -144,13 +144,12 @@ def pagerank(
                 x = base.join(contrib, "node", "left").select(
                     "node", (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
                 )
-                it += 1
             x = _cut(x)
             delta = x.join(prev.select("node", F.col("x").alias("old")), "node").agg(
                 F.sum(F.abs(F.col("x") - F.col("old")))
             ).first()[0]
-            if delta is not None and delta < tol:
-                break
+            if last is not None and last <= delta and delta >= tol:
+                raise ArithmeticError(f"ranks stopped converging at a change of {delta}")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("airport_iata"), (F.col("x") / F.lit(total)).alias("rank"))
 
@@ -161,7 +160,7 @@ def busiest_origin(flights: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("count"), F.asc(ORIGIN)).limit(1).select(F.col(ORIGIN).alias("node"))
 
 
-def hop_distance(source: DataFrame, edges: DataFrame, max_iter: int = 10000) -> DataFrame:
+def hop_distance(source: DataFrame, edges: DataFrame) -> DataFrame:
     """Fewest directed edges from the source to every reachable node (source = 0).
 
     Breadth-first: each round joins the frontier with the edges and keeps nodes
@@ -170,7 +169,7 @@ def hop_distance(source: DataFrame, edges: DataFrame, max_iter: int = 10000) ->
     reached = _cut(source.select("node", F.lit(0).alias("hops")))
     frontier = reached.select("node")
     with fixed_plans(edges.sparkSession):
-        for i in range(1, max_iter + 1):
+        for i in count(1):
             nxt = (
                 edges.join(frontier.withColumnRenamed("node", "src"), "src")
                 .select(F.col("dst").alias("node"))

@@ -32,8 +32,10 @@ def live(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("status_live"))
 
 
-def snapshot(flights: DataFrame, run_micros: int) -> DataFrame:
-    """Rows of one run. The hour predicates let the scan skip every other hour folder."""
+def snapshot(flights: DataFrame, run_micros: int | None) -> DataFrame:
+    """Rows of one run (none for None). The hour predicates let the scan skip every other hour folder."""
+    if run_micros is None:
+        return flights.limit(0)
     return flights.where(hour_predicate(run_micros) & (F.col("created_at_ts") == ts_literal(run_micros)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.runtime import hour_columns, parse_run_id, pin_utc, run_id_from_path, truncate_to_millis
 from ..model import HOUR_COLUMNS
 from ..operators import shaping
-from ..sources.bronze import bronze_elements
+from ..sources.bronze import bronze_elements, is_whole, run_elements
 from ..sources.silver import SilverTable, incoming_hours, without_runs, write_silver
 from ..sources.tables import checkpoint_root, path_exists
 
@@ -60,11 +60,10 @@ def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, qu
         write_silver(shaping.silver_rows(rows), silver.root)
     finally:
         classified.unpersist()
-    valid = F.try_parse_json("content").isNotNull() & F.json_array_length("content").isNotNull()
-    base = files.select(
+    base = files.withColumn("elems", run_elements()).select(
         "file_path",
         parse_run_id(run_id_from_path("file_path")).alias("file_run_ts"),
-        F.when(valid, F.json_array_length("content")).cast("bigint").alias("elements"),
+        F.when(is_whole("elems"), F.size("elems") - 1).cast("bigint").alias("elements"),
     )
     zero = F.lit(0).cast("bigint")
     return base.join(per_file, "file_path", "left").select(

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.runs import to_micros, ts_literal
+
 LISTING_COLUMNS = "flight_id string, latitude double, longitude double"
 LOOKUP_COLUMNS = "run_ts timestamp, flight_id string, fetched_at timestamp, error string, payload string"
 
@@ -49,7 +51,7 @@ def fetch_listings(
             yield pd.DataFrame(rows, columns=["bounds", *names])
 
     listed = tiles.select("bounds").repartition(parallelism).mapInPandas(call, f"bounds string, {columns}")
-    return listed.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
+    return listed.withColumn("run_ts", ts_literal(to_micros(run_ts)))
 
 
 def fetch_details(

@@ -1,8 +1,8 @@
 """Streams over listing rows: sliding tile density and flight sessions.
 
 Both streams keep an exactly-once log of distinct memberships (a flight in a tile
-and window, a flight in a run), deduplicated with state kept in the checkpoint.
-Counts and sessions are views over those logs.
+and window, a flight in a run), deduplicated with state kept in the checkpoint and
+without a watermark, so that files of older runs count whenever they arrive. Counts and sessions are views over those logs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ..functions.geo import tile_id
 
 
 def tile_window_members(
-    stream: DataFrame, out: str, checkpoint: str, size_h: int = 2, slide_h: int = 1, delay: str = "2 hours"
+    stream: DataFrame, out: str, checkpoint: str, size_h: int = 2, slide_h: int = 1
 ) -> DataStreamWriter:
     """Distinct (window, tile, flight) of airborne listings, windows sliding on run_ts.
 
@@ -27,7 +27,7 @@ def tile_window_members(
     ).where(F.col("tile_id").isNotNull())
     w = F.window("run_ts", f"{size_h} hours", f"{slide_h} hours")
     members = rows.select(w.start.alias("window_start"), w.end.alias("window_end"), "tile_id", "flight_id")
-    members = members.withWatermark("window_start", delay).dropDuplicates(["window_start", "tile_id", "flight_id"])
+    members = members.dropDuplicates(["window_start", "tile_id", "flight_id"])
     return members.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
 
 
@@ -39,9 +39,9 @@ def tile_density_sliding(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def flight_appearances(stream: DataFrame, out: str, checkpoint: str, delay: str = "3 hours") -> DataStreamWriter:
+def flight_appearances(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """Distinct (flight, run) appearances; a flight listed by two tiles counts once."""
-    rows = stream.select("flight_id", "run_ts").withWatermark("run_ts", delay).dropDuplicates(["flight_id", "run_ts"])
+    rows = stream.select("flight_id", "run_ts").dropDuplicates(["flight_id", "run_ts"])
     return rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
 
 

@@ -26,17 +26,15 @@ LOOKUP_SCHEMA = (
 )
 
 
-def deliveries_once(stream: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Each lookup once.
-
-    Copies of a delivery are equal, fetched_at included, so the key (lookup_id,
-    fetched_at) lets the watermark on fetched_at evict old keys: the state holds
-    about ``delay`` of deliveries. fetched_at is the arrival time, so only a
-    delivery that reaches the stream more than ``delay`` after newer ones would
-    count as late; lateness relative to the run (fetched_at far after run_ts)
-    plays no part.
+def deliveries_once(stream: DataFrame) -> DataFrame:
+    """Each lookup once, however late or out of order its copies arrive.
+
+    The ids seen are state in the checkpoint, without a watermark: one would drop
+    deliveries of older runs that arrive after newer ones, as in a backfill. The state
+    is one id per lookup, spread over the shuffle partitions; a long-lived stream
+    keeps it on disk with the RocksDB state store.
     """
-    return stream.withWatermark("fetched_at", delay).dropDuplicates(["lookup_id", "fetched_at"])
+    return stream.dropDuplicates(["lookup_id"])
 
 
 def land_raw(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:

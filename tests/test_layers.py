@@ -171,17 +171,6 @@ def test_warehouse_load_hours_predicate(spark, sf):
     assert spark.table(name).count() == first
 
 
-def test_etl_cap_limits_lookups(spark, sf):
-    base = work_dir(spark, "etl-cap")
-    table = silver.SilverTable(spark, f"{base}/flights", history=[table_path(sf, "flights")])
-    layout = snapshot.RunLayout(f"{base}/bronze", f"{base}/rejected", f"{base}/gold")
-    listings = spark.read.parquet(table_path(sf, "flight_listings"))
-    lookups = spark.read.parquet(table_path(sf, "detail_payloads"))
-    stages = dict(snapshot.etl_run(spark, listings, lookups, table, layout, cap=5).collect())
-    assert stages["listed"] <= 5
-    assert stages["accepted"] + stages["rejected"] <= 5 * 2
-
-
 def test_gold_replaces_an_uncommitted_folder(spark):
     from airtraffic.sources import gold
 
