@@ -17,7 +17,7 @@ from ..functions.text import error_class
 from ..model import HOUR_COLUMNS
 from ..operators import shaping
 from ..sources.silver import without_runs
-from ..sources.tables import checkpoint_root, path_exists
+from ..sources.versions import VersionedTable
 from .common import JSON_TS
 
 LOOKUP_SCHEMA = (
@@ -93,19 +93,16 @@ def hourly_live_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-STATE_BUCKETS = 16
-
-
-def flight_state_batch(state_root: str, buckets: int = STATE_BUCKETS):
+def flight_state_batch(spark: SparkSession, state_root: str):
     """A ``foreachBatch`` function that upserts the latest accepted lookup per flight.
 
-    The state table is partitioned by a hash bucket of flight_id; a batch rewrites
-    only the buckets it touches. The newest record is chosen with ``max`` over
+    Each batch writes a new version of the state and leaves the one before as it is, so a
+    batch that fails on the way loses nothing. The newest record is chosen with ``max`` over
     (run_ts, fetched_at, lookup_id), so replaying a batch changes nothing.
     """
+    state = VersionedTable(spark, state_root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         c = shaping.classify_lookups(batch.dropDuplicates(["lookup_id"]))
         latest = c.where("accepted").select(
             "flight_id",
@@ -114,33 +111,27 @@ def flight_state_batch(state_root: str, buckets: int = STATE_BUCKETS):
                 F.col("_record.status.live").alias("status_live"),
                 F.col("_record.airline.name").alias("airline_name"),
             ).alias("s"),
-        ).withColumn("bucket", F.pmod(F.xxhash64("flight_id"), F.lit(buckets)).cast("int"))
-        if path_exists(spark, state_root):
-            old = spark.read.parquet(state_root)
-            old = old.join(latest.select("bucket").distinct(), "bucket", "left_semi").select(
-                "flight_id", F.struct("run_ts", "fetched_at", "lookup_id", "status_live", "airline_name").alias("s"), "bucket"
+        )
+        version = state.latest()
+        if version:
+            old = batch.sparkSession.read.parquet(state.path(version)).select(
+                "flight_id", F.struct("run_ts", "fetched_at", "lookup_id", "status_live", "airline_name").alias("s")
             )
             latest = latest.unionByName(old)
-        merged = latest.groupBy("bucket", "flight_id").agg(F.max("s").alias("s")).select("bucket", "flight_id", "s.*")
-        # The buckets read above are rewritten below, so the merge is stored first.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(state_root)
-        )
+        state.commit(latest.groupBy("flight_id").agg(F.max("s").alias("s")).select("flight_id", "s.*"))
 
     return upsert
 
 
 def flight_state(stream: DataFrame, state_root: str, checkpoint: str) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(flight_state_batch(state_root)).option("checkpointLocation", checkpoint)
+    upsert = flight_state_batch(stream.sparkSession, state_root)
+    return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
 
 
 def read_flight_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(state_root).select("flight_id", "run_ts", "lookup_id", "status_live", "airline_name")
+    """The state after the last complete batch."""
+    state = VersionedTable(spark, state_root)
+    return state.read(state.latest()).select("flight_id", "run_ts", "lookup_id", "status_live", "airline_name")
 
 
 def silver_stream(stream: DataFrame, held_runs: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:

@@ -143,6 +143,23 @@ def test_landing_resumes_across_batches_and_restarts(spark, sf):
     assert rows_of(got.collect()) == rows_of(exp)
 
 
+def test_flight_state_survives_a_write_that_was_cut_off(spark, sf):
+    from airtraffic.sources.tables import work_dir
+    from airtraffic.streaming import lookups
+
+    state = work_dir(spark, "cut-off-state")
+    rows = spark.read.parquet(f"{sf}/detail_payloads.parquet")
+    older, newer = rows.where("lookup_id % 2 = 0"), rows.where("lookup_id % 2 = 1")
+    lookups.flight_state_batch(spark, state)(older, 0)
+    before = rows_of(lookups.read_flight_state(spark, state).collect())
+    spark.range(3).write.parquet(f"{state}/v2/rows/_temporary/0")  # what a lost writer leaves behind
+    assert rows_of(lookups.read_flight_state(spark, state).collect()) == before
+    upsert = lookups.flight_state_batch(spark, state)
+    for _ in range(3):  # replays change nothing
+        upsert(newer, 1)
+    assert rows_of(lookups.read_flight_state(spark, state).collect()) == rows_of(jobs.stream_flight_state(spark, sf).collect())
+
+
 def test_flight_state_upserts_across_batches(spark, sf):
     from airtraffic.sources.tables import work_dir
     from airtraffic.streaming import common, lookups
