@@ -77,7 +77,7 @@ def _seeds(batch: pa.RecordBatch, window: int, anchor_words: int) -> pd.DataFram
     apart = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))
     a, b = _runs(repeated, apart)
     c, d = _runs(~repeated & (first == np.arange(len(first))), apart | np.append(True, anchors[1:] != anchors[:-1]))
-    low = whole.astype("<u4").tobytes()
+    packed = whole.astype("<u8").tobytes()
     with np.errstate(over="ignore"):
         spread = mix(whole[a] + start[a].astype(np.uint64) * _BASE)  # these only pass through
     return pd.DataFrame({
@@ -85,7 +85,7 @@ def _seeds(batch: pa.RecordBatch, window: int, anchor_words: int) -> pd.DataFram
         "doc_id": doc[np.concatenate([a, c])],
         "start": start[np.concatenate([a, c])],
         "n": np.concatenate([b - a, d - c]),
-        "windows": [None] * len(a) + [low[4 * i : 4 * j] for i, j in zip(c.tolist(), d.tolist(), strict=True)],
+        "windows": [None] * len(a) + [packed[8 * i : 8 * j] for i, j in zip(c.tolist(), d.tolist(), strict=True)],
     })
 
 
@@ -104,8 +104,7 @@ def _extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, keys = rows[shared], keys[shared]
         n = rows["n"].to_numpy()
         row = np.repeat(np.arange(len(rows)), n)
-        with np.errstate(over="ignore"):
-            code = mix(keys.view(np.uint64)[row] + _BASE * np.frombuffer(b"".join(rows["windows"]), "<u4").astype(np.uint64))
+        code = np.frombuffer(b"".join(rows["windows"]), "<u8")  # equal windows have equal anchors
         repeated = np.ones(len(code), bool)
         repeated[np.unique(code, return_index=True)[1]] = False
         repeated |= (keys[row] == last) & np.isin(code, seen)
