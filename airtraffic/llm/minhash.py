@@ -2,7 +2,8 @@
 
 Each word shingle is hashed once; the hash's top bits choose a bin, and each bin keeps its
 smallest hash. A bin that stays empty borrows from others, probed in a random order of its
-own, until one is filled (optimal densification). Of each bin only the low 8 bits are kept;
+own, until one is filled (optimal densification), and hashes what it finds with its own number,
+so that bins with the same source don't agree by accident together. Of each bin only the low 8 bits are kept;
 the likeness of two fingerprints corrects for the chance that these agree by accident.
 
 Everything is built-in column functions on a row's own text: no shuffle, no Python.
@@ -33,12 +34,12 @@ def _filled(value: Column) -> Column:
 
 
 def _borrowed(bins: Column, filled: Column, i: Column) -> Column:
-    """What bin i keeps: its own hash, else that of the first filled bin in its random order."""
+    """What bin i keeps: its own hash, else that of the first filled bin in its random order, hashed with i."""
     shuffled = random.Random(BINS)
     orders = [F.lit([shuffled.randrange(BINS) for _ in range(BINS)]) for _ in range(PROBES)]
     tried = [_filled(F.get(bins, F.get(order, i))) for order in orders]
     rest = F.array_min(F.transform(filled, lambda v: F.struct(F.xxhash64(F.shiftrightunsigned(v, 56), i), v.alias("value"))))["value"]
-    return F.coalesce(_filled(F.get(bins, i)), *tried, rest)
+    return F.coalesce(_filled(F.get(bins, i)), F.xxhash64(F.coalesce(*tried, rest), i))
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
