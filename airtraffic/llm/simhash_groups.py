@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import ascii_lower_words, stored, utf8
+from .common import ascii_lower_words, free_name, stored, utf8
 from .components import connected_groups
 
 SHINGLE_WORDS = 3
@@ -178,10 +178,18 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents left when each near-duplicate group keeps the one with the smallest doc_id."""
-    groups = near_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents left when each near-duplicate group keeps the one with the smallest doc_id.
+
+    One row of a group stays, also where rows share a doc_id; one without a doc_id stays if no
+    row of its group has any. The rows are numbered and written first, so that the numbers hold.
+    """
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+    groups = groups.select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def hex16(c: str) -> Column:
