@@ -1,0 +1,100 @@
+"""Token ids of whole texts from a byte-level tokenizer file."""
+
+from __future__ import annotations
+
+import os
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+
+from .text_cuts import cut, expand, joinable
+
+#: Text parts whose ids a worker keeps at most (some 200 MB); beyond that it starts afresh.
+MAX_PARTS = 1_000_000
+_JOINED = 64
+
+
+def byte_values() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: printable Latin-1
+    characters for themselves, all other bytes in order from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
+class ByteTokenizer:
+    """Token ids of texts; each distinct text part is encoded once and remembered.
+
+    With ``plain_specials`` the strings of special tokens count as ordinary text.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False, at_punctuation: bool = True, max_parts: int = MAX_PARTS) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain_specials
+        self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        self._at_punctuation, self._max_parts = at_punctuation, max_parts
+        of, self.token_bytes = byte_values(), [b""] * self.vocabulary
+        for token, i in self._tokenizer.get_vocab(with_added_tokens=True).items():
+            self.token_bytes[i] = bytes(of[c] for c in token) if all(c in of for c in token) else token.encode()
+        self._sizes = np.fromiter(map(len, self.token_bytes), np.int64, self.vocabulary)
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[bytes, int] = {}
+        self._ids, self._counts, self._used = np.empty(1 << 20, np.int32), np.empty(1 << 18, np.int32), 0
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and each text's end among them."""
+        found = cut(texts, self._at_punctuation)
+        coded = found.parts.dictionary_encode()
+        starts, counts = self.lookup(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        places, ends = expand(counts, starts, coded.indices.to_numpy(zero_copy_only=False))
+        return self._ids[places], np.append(0, ends)[found.ends]
+
+    def lookup(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each part's ids begin in the store, and how many they are."""
+        if len(self._known) > self._max_parts:
+            self._forget()
+        known = self._known
+        if new := [p for p in parts if p not in known]:
+            self._learn(new)
+        number = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        counts = self._counts[: len(known)].astype(np.int64)
+        return (np.cumsum(counts) - counts)[number], counts[number]
+
+    def _learn(self, new: list[bytes]) -> None:
+        join = joinable(new)
+        together = [new[i] for i in np.flatnonzero(join)]
+        groups = [b"".join(together[i : i + _JOINED]).decode() for i in range(0, len(together), _JOINED)]
+        ids, _ = self._encode(groups)
+        ends = np.cumsum(np.fromiter(map(len, together), np.int64, len(together)))
+        after = np.searchsorted(np.cumsum(self._sizes[ids]), ends, side="right") if len(ids) else np.empty(0, np.int64)
+        alone = [new[i] for i in np.flatnonzero(~join)]
+        other_ids, other_counts = self._encode([p.decode() for p in alone])
+        self._keep(together, ids, np.diff(after, prepend=0))
+        self._keep(alone, other_ids, other_counts)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.empty(0, np.int32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _keep(self, parts: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        first, n = len(self._known), len(parts)
+        while self._used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
+        while first + n > len(self._counts):
+            self._counts = np.concatenate([self._counts, np.empty_like(self._counts)])
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._counts[first : first + n] = counts
+        self._used += len(ids)
+        self._known.update(zip(parts, range(first, first + n), strict=True))
+
+
+@lru_cache(maxsize=2)
+def byte_tokenizer(path: str, plain_specials: bool = False, at_punctuation: bool = True) -> ByteTokenizer:
+    """This process's tokenizer for a file; later tasks of the same worker go on using it."""
+    return ByteTokenizer(path, plain_specials, at_punctuation)
