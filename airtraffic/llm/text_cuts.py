@@ -71,8 +71,25 @@ def joinable(parts: list[bytes]) -> np.ndarray:
     )
 
 
-def expand(counts: np.ndarray, starts: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the items of the lists ``index`` lie in a flat store, one list after the other, and each list's end among them."""
-    n = counts[index]
-    ends = np.cumsum(n)
-    return np.repeat(starts[index] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0), ends
+class Lists:
+    """Lists of numbers, kept in a row; new ones are added at the end."""
+
+    def __init__(self, kind: type = np.int32) -> None:
+        self._values, self._ends, self.n = np.empty(1 << 16, kind), np.zeros(1 << 12, np.int64), 0
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        first, n = self._ends[self.n], len(counts)
+        while first + len(values) > len(self._values):
+            self._values = np.concatenate([self._values, np.empty_like(self._values)])
+        while self.n + n >= len(self._ends):
+            self._ends = np.concatenate([self._ends, np.empty_like(self._ends)])
+        self._values[first : first + len(values)] = values
+        self._ends[self.n + 1 : self.n + n + 1] = first + np.cumsum(counts)
+        self.n += n
+
+    def take(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of some lists in a row, and how many each list has."""
+        starts = self._ends[index]
+        counts = self._ends[index + 1] - starts
+        ends = np.cumsum(counts)
+        return self._values[np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)], counts

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table, work_dir
-from .byte_tokens import byte_tokenizer
+from .part_tokens import byte_tokenizer
 from .common import stored
 from .web_archives import open_store
 from .words import slices

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from airtraffic.llm import token_files
-from airtraffic.llm.byte_tokens import ByteTokenizer
+from airtraffic.llm.part_tokens import ByteTokenizer
 
 # made-up scraps that meet at every kind of border between tokens
 SCRAPS = [
@@ -29,21 +29,19 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
 
 
-def plain(path, texts, plain_specials=False):
+def plain(path, texts):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = plain_specials
     return [e.ids for e in t.encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("specials,at_punctuation", [(False, True), (True, False)])
-def test_parts_are_encoded_as_in_their_text(tokenizer_file, specials, at_punctuation):
-    encoder = ByteTokenizer(tokenizer_file, specials, at_punctuation, max_parts=1500)  # forgets on the way
+def test_parts_are_encoded_as_in_their_text(tokenizer_file):
+    encoder = ByteTokenizer(tokenizer_file, max_parts=1500)  # forgets on the way
     for seed in range(20):
         texts = scraps(seed, 300)
         ids, ends = encoder.encode(pa.array(texts))
-        assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == plain(tokenizer_file, texts, specials)
+        assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == plain(tokenizer_file, texts)
 
 
 def test_files_hold_every_document_in_order(spark, tokenizer_file, monkeypatch):
