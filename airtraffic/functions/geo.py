@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import trim_white
+
 EARTH_RADIUS_KM = 6371.0
 
 # Default tile grid: latitude bands of 10 degrees, longitude bands of 30 degrees.
@@ -22,7 +24,7 @@ def parse_coordinate(text: Column | str) -> Column:
     Surrounding white space is ignored. Only plain decimal notation, with or without an
     exponent, is a number: a cast alone would also read '48.5d' and '0x1p3'.
     """
-    t = F.trim(_col(text).cast("string"))
+    t = trim_white(_col(text).cast("string"))
     v = F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
     return F.when(F.abs(v) != F.lit(float("inf")), v)
 
@@ -43,6 +45,20 @@ def arc_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     return F.lit(EARTH_RADIUS_KM) * F.acos(central_angle_cos(lat1, lon1, lat2, lon2))
 
 
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in km that stays precise for points metres apart, and is 0 for equal ones."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    up, across = F.sin((p2 - p1) / 2), F.sin(F.radians(lon2 - lon1) / 2)
+    h = up * up + F.cos(p1) * F.cos(p2) * across * across
+    return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(h), F.sqrt(F.when(h > 1.0, F.lit(0.0)).otherwise(1 - h)))
+
+
+def is_position(lat: Column | str, lon: Column | str) -> Column:
+    """Whether both are degrees in range: neither NULL nor NaN."""
+    la, lo = _col(lat), _col(lon)
+    return F.coalesce(la.between(-90.0, 90.0) & lo.between(-180.0, 180.0), F.lit(False))
+
+
 def route_distance_km(
     origin_lat: Column | str = "airport_origin_position_latitude",
     origin_lon: Column | str = "airport_origin_position_longitude",

@@ -16,6 +16,11 @@ def manufacturer_token(model_text: Column | str = "aircraft_model_text") -> Colu
     return F.substring_index(c, " ", 1)
 
 
+def trim_white(text: Column) -> Column:
+    """Text without the ASCII white space around it: spaces, tabs, line breaks and form feeds."""
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+
+
 def error_class(error: Column | str = "error") -> Column:
     """Error text before its first ':' with surrounding spaces removed (whole text if none)."""
     c = F.col(error) if isinstance(error, str) else error
@@ -28,7 +33,7 @@ MIN_SECONDS, MAX_SECONDS = -62_135_596_800, 253_402_300_799
 
 def whole_seconds(text: Column | str) -> Column:
     """Text read as a whole number (optionally signed, a zero fraction allowed); NULL if it isn't one or doesn't fit."""
-    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    c = trim_white(F.col(text) if isinstance(text, str) else text)
     return F.when(c.rlike(r"^[+-]?[0-9]+(\.0*)?$"), c.try_cast("decimal(38,6)").try_cast("bigint"))
 
 

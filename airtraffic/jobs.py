@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.runtime import hour_columns, pin_utc
-from .operators import analytics, graph, ingest, learning, nested, reports, shaping
+from .operators import analytics, graph, histories, ingest, learning, nested, proximity, regions, reports, shaping
 from .plans import maintenance, snapshot
 from .sources import bronze, gold, silver, warehouse
 from .sources.tables import read_table, table_path, work_dir
@@ -174,6 +174,42 @@ def flight_history_explode(spark: SparkSession, root: str) -> DataFrame:
     return nested.flight_history(_flights(spark, root))
 
 
+# Histories of flights and aircraft ------------------------------------------------------
+
+
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return histories.flight_tracks(_flights(spark, root))
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    return histories.aircraft_rotations(_flights(spark, root))
+
+
+def position_at_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return histories.position_at_lookup(_lookups(spark, root), _listings(spark, root))
+
+
+def overlapping_aircraft_use(spark: SparkSession, root: str) -> DataFrame:
+    return histories.overlapping_aircraft_use(_flights(spark, root))
+
+
+def flight_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the fact table, one row per flight, into a new warehouse table."""
+    base = work_dir(spark, "facts")
+    return warehouse.store_table(histories.flight_facts(_flights(spark, root)), "flight_facts_" + base.rsplit("-", 1)[-1], base)
+
+
+def warehouse_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Load the master data of airlines, aircraft models and airports into a new warehouse table each, from one scan."""
+    base = work_dir(spark, "dimensions")
+    found = histories.master_data(_flights(spark, root)).checkpoint()
+    tables = [
+        warehouse.store_table(found.where(F.col("dimension") == d), f"{d}s_{base.rsplit('-', 1)[-1]}", f"{base}/{d}")
+        for d in ("airline", "aircraft_model", "airport")
+    ]
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
 # Route network ------------------------------------------------------------------------
 
 
@@ -204,6 +240,10 @@ def airport_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.airport_clusters(_flights(spark, root))
 
 
+def airport_regions_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return regions.airport_regions_traffic(_flights(spark, root))
+
+
 def eta_prediction(spark: SparkSession, root: str) -> DataFrame:
     return learning.eta_predictions(_flights(spark, root))
 
@@ -247,6 +287,10 @@ def lookup_latency(spark: SparkSession, root: str) -> DataFrame:
     return ingest.lookup_latency(_lookups(spark, root))
 
 
+def nearest_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return proximity.nearest_traffic(_listings(spark, root))
+
+
 def tile_density(spark: SparkSession, root: str) -> DataFrame:
     return ingest.tile_density(_listings(spark, root))
 
