@@ -30,7 +30,11 @@ class PartTokenizer:
         self.token_bytes, self.vocabulary = token_bytes, len(token_bytes)
         self.sizes = np.fromiter(map(len, token_bytes), np.int64, len(token_bytes))
         self._max_parts = max_parts
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
+        self._unsound: set[bytes] = set()
         self._ids = Lists()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -40,24 +44,33 @@ class PartTokenizer:
         """The ids of distinct parts in a row, or of those at ``index``, and how many each has."""
         parts = parts.tolist()
         if len(self._known) > self._max_parts:
-            self._known, self._ids = {}, Lists()
+            self._forget()
         known = self._known
         if new := [p for p in parts if p not in known]:
             self._learn(new)
         numbers = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
         return self._ids.take(numbers if index is None else numbers[index])
 
+    def sound(self, parts: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each part, seen by ``ids`` just before, have the part's bytes."""
+        return np.fromiter((p not in self._unsound for p in parts), bool, len(parts)) if self._unsound else np.ones(len(parts), bool)
+
     def _learn(self, new: list[bytes]) -> None:
         join = joinable(new)
         together, alone = [new[i] for i in np.flatnonzero(join)], [new[i] for i in np.flatnonzero(~join)]
         ids, _ = self._flat([b"".join(together[i : i + _JOINED]) for i in range(0, len(together), _JOINED)])
-        ends = np.cumsum(np.fromiter(map(len, together), np.int64, len(together)))
-        after = np.searchsorted(reached := np.cumsum(self.sizes[ids]), ends)
-        if len(ends) and not (reached[-1] == ends[-1] and (reached[after] == ends).all()):  # not the same bytes: some part doesn't come back
-            ids, alone, together = ids[:0], new, []
-            after = after[:0]
-        self._keep(together, ids, np.diff(after + 1, prepend=0))
-        self._keep(alone, *self._flat(alone))
+        if b"".join(map(self.token_bytes.__getitem__, ids.tolist())) == b"".join(together):
+            ends = np.cumsum(np.fromiter(map(len, together), np.int64, len(together)))
+            after = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+            self._keep(together, ids, np.diff(after, prepend=0))
+        else:  # some part doesn't come back from its tokens, so ends can't be told from their bytes
+            alone = new
+        ids, counts = self._flat(alone)
+        self._keep(alone, ids, counts)
+        ends = np.cumsum(counts).tolist()
+        for part, x, y in zip(alone, [0, *ends], ends):
+            if b"".join(map(self.token_bytes.__getitem__, ids[x:y].tolist())) != part:
+                self._unsound.add(part)
 
     def _flat(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(ids, np.int32) for ids in self._encode([t.decode() for t in texts])]

@@ -32,9 +32,9 @@ from .words import slices
 
 FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text parts and windows that a worker remembers at most; beyond that it starts afresh.
-MAX_PARTS = 400_000
+MAX_PARTS = 150_000
 #: Text bytes whose id pairs are sent together.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 2 << 20
 _PAIRS, _WINDOWS, _TEXTS = range(3)
 _TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -50,6 +50,8 @@ class Windows:
 
     def __init__(self, first: ByteTokenizer, second: PieceTokenizer, max_windows: int = MAX_PARTS) -> None:
         self._first, self._second, self._max = first, second, max_windows
+        # ids as text with what follows them: inside a group, at the end of its part, and at a window's end
+        self._names = [[np.array([f"{i}{end}" for i in range(t.vocabulary)], object) for end in ends] for t, ends in ((first, ",|"), (second, ",;\n"))]
         self._forget()
 
     def _forget(self) -> None:
@@ -87,20 +89,17 @@ class Windows:
         self.links.add(a[at_a].astype(np.int64) * self._second.vocabulary + b[at_b], n_links)
         n_groups = np.bincount(window[shared], minlength=len(n_a))
         self.totals.add(np.stack([n_a, n_b, n_groups, n_links], 1).ravel(), np.full(len(n_a), len(_TOTALS)))
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        x = y = 0
-        for n, last_a, last_b in zip(n_groups.tolist(), *self._group_ends(shared, at_a, at_b, n_groups), strict=True):
-            groups = []
-            for i, j in zip(last_a, last_b, strict=True):
-                groups.append(f"{','.join(text_a[x : i + 1])}|{','.join(text_b[y : j + 1])}")
-                x, y = i + 1, j + 1
-            self.groups.append(";".join(groups))
-
-    @staticmethod
-    def _group_ends(shared: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, n_groups: np.ndarray) -> tuple[list, list]:
-        cuts = np.cumsum(n_groups).tolist()
-        found = (at_a[shared].tolist(), at_b[shared].tolist())
-        return tuple([v[x:y] for x, y in zip([0, *cuts], cuts)] for v in found)
+        self.groups += self._written(a, b, *(np.searchsorted(ends[shared], e) for e in (end_a, end_b)), np.cumsum(n_b) - 1)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, last_b: np.ndarray) -> list[str]:
+        """Each window's groups as text, from the ids and the group that each belongs to."""
+        (inner_a, end_a), (inner_b, end_b, final_b) = self._names
+        text = np.empty(len(a) + len(b), object)
+        text[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = np.where(np.diff(group_a, append=-1) != 0, end_a[a], inner_a[a])
+        names = np.where(np.diff(group_b, append=-1) != 0, end_b[b], inner_b[b])
+        names[last_b] = final_b[b[last_b]]
+        text[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = names
+        return "".join(text.tolist()).split("\n")[:-1]
 
 
 class Aligner:
@@ -116,23 +115,13 @@ class Aligner:
         coded = found.parts.dictionary_encode()
         parts, index = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(zero_copy_only=False)
         (a, n_a), (b, n_b) = self.first.ids(parts), self.second.ids(parts)
-        sound = self._sound(parts, a, n_a, self.first) & self._sound(parts, b, n_b, self.second)
+        sound = self.first.sound(parts) & self.second.sound(parts)
         number = np.full(len(parts), -1)
         number[sound] = self.windows.find(a[np.repeat(sound, n_a)], n_a[sound], b[np.repeat(sound, n_b)], n_b[sound])
         windows, n = number[index], np.diff(found.ends, prepend=0)
         good = (_sums(windows < 0, n) == 0) & (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)
         return windows[np.repeat(good, n)], n * good
 
-    @staticmethod
-    def _sound(parts: np.ndarray, ids: np.ndarray, counts: np.ndarray, tokenizer: ByteTokenizer | PieceTokenizer) -> np.ndarray:
-        """Whether the tokens of each part have its bytes."""
-        tokens = list(map(tokenizer.token_bytes.__getitem__, ids.tolist()))
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        if b"".join(tokens) == b"".join(parts) and (_sums(tokenizer.sizes[ids], counts) == sizes).all():
-            return np.ones(len(parts), bool)
-        ends = np.cumsum(counts).tolist()
-        return np.fromiter((b"".join(tokens[x:y]) == p for x, y, p in zip([0, *ends], ends, parts)), bool, len(parts))
-
 
 @lru_cache(maxsize=1)
 def aligner(first: str, second: str) -> Aligner:
@@ -155,7 +144,10 @@ def _batch(number: int, kind: int, length: int, **columns) -> pa.RecordBatch:
 def _aligned(batch: pa.RecordBatch, found: Aligner, number: int) -> Iterator[pa.RecordBatch]:
     """A slice of texts: its distinct id pairs with their counts, its windows' links, and its texts' windows."""
     windows, n = found.align(batch.column(1))
-    used, index, times = np.unique(windows, return_inverse=True, return_counts=True)
+    times = np.bincount(windows)
+    used = np.flatnonzero(times)
+    times, place = times[used], np.cumsum(times > 0) - 1
+    index = place[windows]
     links, n_links = found.windows.links.take(used)
     pairs, link = np.unique(links, return_inverse=True)
     yield _batch(number, _PAIRS, len(pairs), pair=pairs, n=np.bincount(link, np.repeat(times, n_links), len(pairs)).astype(np.int64))
