@@ -447,8 +447,8 @@ def stream_lookup_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_airline_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "live-hourly")
     src = table_path(root, "detail_payloads")
-    _drain_twice(lambda: lookups.live_lookups_by_hour(common.table_stream(spark, src), f"{base}/out", f"{base}/ck"))
-    return lookups.hourly_live_counts(spark, f"{base}/out")
+    _drain_twice(lambda: lookups.live_lookups_by_hour(common.table_stream(spark, src), f"{base}/ck"))
+    return lookups.hourly_live_counts(spark, f"{base}/ck")
 
 
 def stream_flight_state(spark: SparkSession, root: str) -> DataFrame:
@@ -478,6 +478,6 @@ def stream_tile_density_sliding(spark: SparkSession, root: str) -> DataFrame:
 def stream_flight_sessions(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "sessions")
     src = table_path(root, "flight_listings")
-    _drain_twice(lambda: listings.flight_appearances(common.table_stream(spark, src), f"{base}/out", f"{base}/ck"))
-    return listings.flight_sessions(spark, f"{base}/out")
+    _drain_twice(lambda: listings.track_sessions(common.table_stream(spark, src), f"{base}/ck"))
+    return listings.flight_sessions(spark, f"{base}/ck")
 

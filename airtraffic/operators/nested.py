@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import arc_km, parse_coordinate
 from ..functions.text import epoch_text_to_ts, whole_seconds
 from ..model import known_prefixes, list_paths
+from .shaping import is_json_object
 
 
 def trail_points(flights: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def schema_drift_keys(lookups: DataFrame) -> DataFrame:
 
         return F.transform(F.map_entries(F.from_json(obj, "map<string,string>")), entry)
 
-    rows = lookups.where(F.json_object_keys("payload").isNotNull()).select(
+    rows = lookups.where(is_json_object(F.col("payload"))).select(
         "lookup_id", "run_ts", entries(F.col("payload"), None).alias("l0")
     )
     # Each level is its own column, so it is computed once and read by the next.

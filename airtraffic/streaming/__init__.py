@@ -2,9 +2,7 @@
 
 Streams land exactly once through Spark's file sink, whose commit log in the
 output folder lets readers see each micro-batch's files once, even when a batch is
-replayed after a failure. Repeated deliveries are removed with streaming
-deduplication whose keys include an event-time column, so the state is evicted
-behind the watermark instead of growing forever. Windowed counts and sessions
-are computed as views over those exactly-once logs, so they are complete as soon
-as the input has been consumed rather than when a later watermark closes them.
+replayed after a failure. Repeated deliveries are removed by the ids seen, which are
+state in the checkpoint without a watermark, so older runs count whenever they arrive.
+Sessions and hourly counts are keyed state themselves, read straight from the checkpoint.
 """

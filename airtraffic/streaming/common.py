@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.runtime import pin_utc
-from ..sources.tables import split_path
+from ..sources.tables import path_exists, split_path
 
 # JSON keeps timestamps with microseconds only with an explicit pattern.
 JSON_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -52,3 +53,24 @@ def drain(start: Callable[[], DataStreamWriter], timeout_s: float | None = None)
         raise TimeoutError(f"stream {q.name or q.id} did not finish")
     if q.exception() is not None:
         raise q.exception()
+
+
+def keep_state(rows: DataFrame, keys: list[str], merge: Callable, state: str, checkpoint: str) -> DataStreamWriter:
+    """Keep a state per key, which ``merge(key, batches, state)`` brings up to date with its new rows.
+
+    The state is the stream's result: it lies in the checkpoint, where :func:`read_state` finds it.
+    """
+
+    def update(key, batches, held):
+        held.update(merge(batches, held.get if held.exists else None))
+        return iter(())
+
+    keyed = rows.groupBy(*keys).applyInPandasWithState(update, "nothing int", state, "update", GroupStateTimeout.NoTimeout)
+    return keyed.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+
+
+def read_state(spark: SparkSession, keys: str, state: str, checkpoint: str) -> DataFrame:
+    """The keys' states after the last finished batch, with the columns that ``keys`` and ``state`` declare."""
+    if not path_exists(spark, f"{checkpoint}/state"):  # nothing has arrived yet
+        return spark.createDataFrame([], f"{keys}, {state}")
+    return spark.read.format("statestore").load(checkpoint).select("key.*", "value.groupState.*")

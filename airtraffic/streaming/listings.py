@@ -1,17 +1,22 @@
 """Streams over listing rows: sliding tile density and flight sessions.
 
-Both streams keep an exactly-once log of distinct memberships (a flight in a tile
-and window, a flight in a run), deduplicated with state kept in the checkpoint and
-without a watermark, so that files of older runs count whenever they arrive. Counts and sessions are views over those logs.
+Tile density keeps an exactly-once log of distinct memberships (a flight in a tile and
+window), and counts are a view over it. Sessions are state in the checkpoint, by flight. Neither
+has a watermark, so files of older runs count whenever they arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..functions.geo import tile_id
+from .common import keep_state, read_state
 
 
 def tile_window_members(
@@ -39,29 +44,32 @@ def tile_density_sliding(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def flight_appearances(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
-    """Distinct (flight, run) appearances; a flight listed by two tiles counts once."""
-    rows = stream.select("flight_id", "run_ts").dropDuplicates(["flight_id", "run_ts"])
-    return rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+SESSION_STATE = "seen array<long>, starts array<long>, ends array<long>, runs array<long>"
 
 
-def sessions_of(appearances: DataFrame, gap_minutes: int = 90) -> DataFrame:
-    """Sessions: maximal runs of a flight's appearances, each at most ``gap`` after the last.
+def track_sessions(stream: DataFrame, checkpoint: str, gap_minutes: int = 90) -> DataStreamWriter:
+    """Keep each flight's sessions: maximal series of runs that list it, each at most the gap after the last.
 
-    A gap flag, a running sum per flight and one aggregation; the window runs over
-    one flight's appearances at a time.
+    A run that arrives late joins the session that it belongs to, or closes the gap between
+    two, which become one. The runs seen are kept too, so a run counts once, whichever tiles
+    and files list the flight again.
     """
-    w = Window.partitionBy("flight_id").orderBy("run_ts")
-    gap = F.unix_micros("run_ts") - F.unix_micros(F.lag("run_ts").over(w))
-    flagged = appearances.withColumn(
-        "new", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
-    ).withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return flagged.groupBy("flight_id", "sid").agg(
-        F.min("run_ts").alias("session_start"),
-        F.max("run_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("runs"),
-    ).drop("sid")
-
-
-def flight_sessions(spark: SparkSession, out: str, gap_minutes: int = 90) -> DataFrame:
-    return sessions_of(spark.read.parquet(out).distinct(), gap_minutes)
+    gap = gap_minutes * 60 * 1_000_000
+
+    def merge(batches: Iterator[pd.DataFrame], state: tuple | None) -> tuple:
+        seen = np.unique(np.concatenate([np.array(state[0] if state else [], np.int64), *(b["run"].to_numpy() for b in batches)]))
+        first = np.flatnonzero(np.diff(seen, prepend=seen[0] - gap - 1) > gap)
+        after = np.append(first[1:], len(seen))
+        return tuple(v.tolist() for v in (seen, seen[first], seen[after - 1], after - first))
+
+    rows = stream.select("flight_id", F.unix_micros("run_ts").alias("run"))
+    return keep_state(rows, ["flight_id"], merge, SESSION_STATE, checkpoint)
+
+
+def flight_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions as the stream has them now."""
+    flights = read_state(spark, "flight_id string", SESSION_STATE, checkpoint)
+    sessions = flights.select("flight_id", F.explode(F.arrays_zip("starts", "ends", "runs")).alias("s"))
+    return sessions.select(
+        "flight_id", F.timestamp_micros("s.starts").alias("session_start"), F.timestamp_micros("s.ends").alias("session_end"), "s.runs"
+    )

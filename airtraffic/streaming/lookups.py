@@ -8,6 +8,10 @@ its own checkpoint, so the same code runs as a continuous job or as an
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +22,7 @@ from ..model import HOUR_COLUMNS
 from ..operators import shaping
 from ..sources.silver import without_runs
 from ..sources.versions import VersionedTable
-from .common import JSON_TS
+from .common import JSON_TS, keep_state, read_state
 
 LOOKUP_SCHEMA = (
     "lookup_id bigint, run_ts timestamp, flight_id string, fetched_at timestamp, "
@@ -65,32 +69,40 @@ def lookup_alerts(stream: DataFrame, out: str, checkpoint: str) -> DataStreamWri
     return alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
 
 
-def live_lookups_by_hour(stream: DataFrame, out: str, checkpoint: str, too_late: str = "2 hours") -> DataStreamWriter:
-    """Accepted live lookups with their hourly window of run_ts and airline, once each.
+HOUR_KEYS = "window_start timestamp, window_end timestamp, airline_name string, share long"
+#: Parts into which an hour's lookups of one airline are split, so that no task counts a large airline alone.
+SHARES = 16
+
+
+def live_lookups_by_hour(stream: DataFrame, checkpoint: str, too_late: str = "2 hours") -> DataStreamWriter:
+    """Keep, per hour of run_ts and airline, which accepted live lookups have been counted.
 
     A delivery counts only if fetched_at is at most ``too_late`` after its window's
     end; the rule depends on the row alone, so it gives the same answer whatever
-    order deliveries arrive in. Counts per window are :func:`hourly_live_counts`.
+    order deliveries arrive in. Repeated deliveries are known by their lookup_id.
     """
-    c = shaping.classify_lookups(deliveries_once(stream))
+
+    def merge(batches: Iterator[pd.DataFrame], state: tuple | None) -> tuple:
+        return (np.unique(np.concatenate([np.array(state[0] if state else [], np.int64), *(b["lookup_id"].to_numpy() for b in batches)])).tolist(),)
+
+    c = shaping.classify_lookups(stream)
     w = F.window("run_ts", "1 hour")
     rows = c.where(F.col("accepted") & F.col("_record.status.live")).select(
-        "lookup_id",
         w.start.alias("window_start"),
         w.end.alias("window_end"),
         F.col("_record.airline.name").alias("airline_name"),
+        F.pmod("lookup_id", F.lit(SHARES)).cast("long").alias("share"),
+        "lookup_id",
         "fetched_at",
     )
-    rows = rows.where(F.col("fetched_at") <= F.col("window_end") + F.expr(f"INTERVAL {too_late}"))
-    return rows.drop("fetched_at").writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    rows = rows.where(F.col("fetched_at") <= F.col("window_end") + F.expr(f"INTERVAL {too_late}")).drop("fetched_at")
+    return keep_state(rows, [k.split()[0] for k in HOUR_KEYS.split(", ")], merge, "lookups array<long>", checkpoint)
 
 
-def hourly_live_counts(spark: SparkSession, out: str) -> DataFrame:
-    return (
-        spark.read.parquet(out)
-        .groupBy("window_start", "window_end", "airline_name")
-        .agg(F.count(F.lit(1)).alias("live_lookups"))
-    )
+def hourly_live_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Live lookups per hour and airline, as the stream has them now."""
+    shares = read_state(spark, HOUR_KEYS, "lookups array<long>", checkpoint)
+    return shares.groupBy("window_start", "window_end", "airline_name").agg(F.sum(F.size("lookups")).alias("live_lookups"))
 
 
 def flight_state_batch(spark: SparkSession, state_root: str):

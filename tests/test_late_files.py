@@ -15,12 +15,17 @@ def held(spark, sf):
     return read_table(spark, sf, "flights").select("created_at_ts").distinct()
 
 
+def progress_of(out):
+    """Where a stream keeps its checkpoint, beside its output."""
+    return os.path.join(os.path.dirname(out), "progress")
+
+
 STREAMS = {
     "bronze_ingest_stream": (lambda s, sf, *a: lookups.land_raw(s, *a), lambda spark, out: lookups.read_landed(spark, out).select(*LOOKUP_COLUMNS)),
     "stream_lookup_alerts": (lambda s, sf, *a: lookups.lookup_alerts(s, *a), lambda spark, out: spark.read.parquet(out)),
     "stream_silver_incremental": (lambda s, sf, *a: lookups.silver_stream(s, held(s.sparkSession, sf), *a), lookups.appended_per_run),
-    "stream_airline_counts_hourly": (lambda s, sf, *a: lookups.live_lookups_by_hour(s, *a), lookups.hourly_live_counts),
-    "stream_flight_sessions": (lambda s, sf, *a: listings.flight_appearances(s, *a), listings.flight_sessions),
+    "stream_airline_counts_hourly": (lambda s, sf, out, progress: lookups.live_lookups_by_hour(s, progress), lambda spark, out: lookups.hourly_live_counts(spark, progress_of(out))),
+    "stream_flight_sessions": (lambda s, sf, out, progress: listings.track_sessions(s, progress), lambda spark, out: listings.flight_sessions(spark, progress_of(out))),
     "stream_tile_density_sliding": (lambda s, sf, *a: listings.tile_window_members(s, *a), listings.tile_density_sliding),
 }
 LOOKUP_COLUMNS = ["lookup_id", "run_ts", "flight_id", "fetched_at", "http_status", "error", "payload"]
