@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Words whose ids a worker keeps at most (some 100 MB); beyond that it starts afresh.
 MAX_WORDS = 500_000
+#: Words of plain letters encoded together.
+_JOINED = 64
 #: Special tokens begin so; their case matters.
 _SPECIAL = "<|"
 #: Letters before this one have one lower-case form and nothing to normalise.
@@ -31,7 +33,11 @@ class WordTokenizer:
         self._whole = Tokenizer.from_file(path)
         self._letters = Tokenizer(self._whole.model)  # for words of Latin letters, which need no splitting
         self._letters.normalizer = normalizers.Lowercase()
-        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        parts = [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(parts)
+        suffix = self._whole.model.end_of_word_suffix
+        self._ends_word = np.zeros(self._whole.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in self._whole.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self._max_words = max_words
         self._ids: dict[str, bytes] = {}
 
@@ -40,7 +46,7 @@ class WordTokenizer:
         lower = pc.if_else(pc.match_substring(texts, _SPECIAL), texts, pc.ascii_lower(texts))
         split = pc.ascii_split_whitespace(lower)
         words = split.flatten().dictionary_encode()
-        found = self._lookup(words.dictionary.to_pylist())
+        found = self._lookup(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         n_ids = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids, starts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(n_ids) - n_ids
         at = words.indices.to_numpy(zero_copy_only=False)
@@ -53,8 +59,8 @@ class WordTokenizer:
             self._ids = {}
         ids = self._ids
         new = [w for w in words if w not in ids]
-        # a full stop or comma is split from the letter before it
-        marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        # a full stop or comma is split from the letter before it, but not from the dot of a lowered İ
+        marked = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha() and _LATIN_END not in w]
         self._learn({w[:-1] for w in marked} | {w[-1] for w in marked} | set(new).difference(marked))
         for w in marked:
             ids[w] = ids[w[:-1]] + ids[w[-1]]
@@ -63,9 +69,18 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self._ids]
         letters = [w for w in new if w.isalpha() and max(w) < _LATIN_END]
-        for tokenizer, part in ((self._letters, letters), (self._whole, list(set(new).difference(letters)))):
-            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update(zip(part, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        groups = [" ".join(letters[i : i + _JOINED]) for i in range(0, len(letters), _JOINED)]
+        ids = np.concatenate([np.empty(0, "<u4"), *self._encode(self._letters, groups)])
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+        if len(ends) == len(letters):  # otherwise the tokenizer doesn't mark words' ends
+            data = ids.tobytes()
+            self._ids.update(zip(letters, (data[x:y] for x, y in zip([0, *ends], ends)), strict=True))
+            new = list(set(new).difference(letters))
+        self._ids.update(zip(new, (i.tobytes() for i in self._encode(self._whole, new)), strict=True))
+
+    @staticmethod
+    def _encode(tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
