@@ -78,13 +78,13 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds[None, :])
 
     @classmethod
-    def fit(cls, texts: pa.Array, grades: np.ndarray, rounds: int = 400, rate: float = 0.3, decay: float = 1e-5) -> OrdinalModel:
-        """Maximum likelihood by gradient steps of adaptive size; grades are 0, 1, 2 and so on."""
+    def fit(cls, texts: pa.Array, grades: np.ndarray, top: int = 1, rounds: int = 400, rate: float = 0.3, decay: float = 1e-5) -> OrdinalModel:
+        """Maximum likelihood by gradient steps of adaptive size; grades are 0, 1, 2 and so on, up to ``top`` at least."""
         _, column, _ = features(texts)
         known = np.bincount(column, minlength=BUCKETS)[:BUCKETS] >= MIN_SHARED
         row, column, value = features(texts, known)
         used, column = np.unique(column, return_inverse=True)
-        top, n = int(grades.max(initial=1)), len(grades)
+        top, n = int(grades.max(initial=top)), len(grades)
         share = np.array([(grades < k).mean() for k in range(1, top + 1)]).clip(0.01, 0.99)
         cuts = np.log(share / (1 - share))
         x = np.concatenate([np.zeros(len(used)), cuts[:1], np.log(np.maximum(np.diff(cuts), 0.1))])
@@ -107,18 +107,20 @@ class OrdinalModel:
         return cls(known, weights, x[k] + np.concatenate([[0], np.cumsum(np.exp(x[k + 1 :]))]))
 
 
-def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
+def fit_grades(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED, top: int = GOOD_GRADE) -> OrdinalModel:
     """Fit on rated documents, at most ``max_rated`` of them, chosen by hash.
 
-    ``ratings`` has doc_id and grade (0 or more); null grades are left out.
+    ``ratings`` has doc_id and grade (0 or more); null grades are left out. Grades go up to
+    ``top``, whether or not a rated document has it. Without any rated document all grades are
+    equally likely to be reached, by a chance of one half, and every document is kept.
     """
     chosen = ratings.where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen.select("doc_id", "grade")), "doc_id")
     rated = rows.select("text", F.col("grade").cast("int")).toArrow().combine_chunks()
     if not rated.num_rows:
-        return OrdinalModel(np.zeros(BUCKETS, bool), np.zeros(BUCKETS + len(SHAPES) + 1), np.zeros(GOOD_GRADE))
+        return OrdinalModel(np.zeros(BUCKETS, bool), np.zeros(BUCKETS + len(SHAPES) + 1), np.zeros(top))
     texts = rated.column("text")
-    return OrdinalModel.fit(pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts, rated.column("grade").to_numpy())
+    return OrdinalModel.fit(pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts, rated.column("grade").to_numpy(), top)
 
 
 def grade(docs: DataFrame, model: OrdinalModel, good: int = GOOD_GRADE, least: float = MIN_PROBABILITY) -> DataFrame:

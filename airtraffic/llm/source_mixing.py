@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import trim_white
 from ..sources.tables import read_table
 from .common import UNKNOWN, free_name, stored
 
@@ -71,6 +72,11 @@ def _turn(source, block, time):
     return F.pmod(F.xxhash64(source, block, time, F.lit("order")), F.lit(1 << 32)) / F.lit(_UNIT)
 
 
+def token_count(text: str) -> Column:
+    """Words between white space; one at least."""
+    return F.greatest(F.lit(1), F.size(F.split(trim_white(F.coalesce(text, F.lit(""))), r"\s+"))).cast("long")
+
+
 def mix_sources(docs: DataFrame, evenness: float = EVENNESS, max_repeats: float = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The documents as often as their sources' weights ask, each at least once.
 
@@ -80,8 +86,7 @@ def mix_sources(docs: DataFrame, evenness: float = EVENNESS, max_repeats: float
     one at least, and a null source is a source of its own. An empty table gives no rows.
     """
     source = F.coalesce("source", F.lit(UNKNOWN))
-    tokens = F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))).cast("long")
-    sized = stored(docs.select(source.alias("source"), "doc_id", tokens.alias("tokens")), "document-tokens")
+    sized = stored(docs.select(source.alias("source"), "doc_id", token_count("text").alias("tokens")), "document-tokens")
     totals = sized.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()  # a row per source
     whole = sum(r.tokens for r in totals)
     shares = [r.tokens / whole for r in totals]
