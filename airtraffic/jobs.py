@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.runtime import hour_columns, pin_utc
-from .operators import analytics, graph, histories, ingest, learning, nested, proximity, regions, reports, shaping
+from .operators import analytics, graph, histories, ingest, learning, nested, proximity, regions, reports, shaping, timetable
 from .plans import maintenance, snapshot
 from .sources import bronze, gold, silver, warehouse
 from .sources.tables import read_table, table_path, work_dir
@@ -193,6 +193,18 @@ def overlapping_aircraft_use(spark: SparkSession, root: str) -> DataFrame:
     return histories.overlapping_aircraft_use(_flights(spark, root))
 
 
+def flight_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return histories.flight_change_log(_flights(spark, root))
+
+
+def peak_airborne(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.peak_airborne(histories.flight_facts(_flights(spark, root)))
+
+
+def earliest_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.earliest_arrivals(histories.flight_facts(_flights(spark, root)))
+
+
 def flight_facts(spark: SparkSession, root: str) -> DataFrame:
     """Load the fact table, one row per flight, into a new warehouse table."""
     base = work_dir(spark, "facts")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geo import great_circle_km, is_position
 from ..functions.text import epoch_text_to_ts
+from ..model import PAYLOAD_COLUMNS
 from .nested import flight_history, trail_points
 from .ordered import last_known, running_total
 
@@ -122,6 +124,29 @@ def flight_facts(flights: DataFrame) -> DataFrame:
     )
 
 
+def flight_change_log(flights: DataFrame) -> DataFrame:
+    """What changed about each flight from one run that shows it to the next: one row per changed column.
+
+    Columns that hold lists aren't compared. Values are compared as exact text; from or to NULL
+    is a change. Of several rows of a flight in one run the smallest known value counts. Rows
+    are reduced to one per flight and run before runs are put in order, so an id that
+    very many rows share is no large window.
+    """
+    names = [name for name, kind in PAYLOAD_COLUMNS if not isinstance(kind, T.ArrayType)]
+    known = flights.where(F.col("identification_id").isNotNull()).select(
+        F.col("identification_id").alias("flight"), "created_at_ts", *[F.col(c).cast("string").alias(c) for c in names]
+    )
+    seen = known.groupBy("flight", "created_at_ts").agg(*[F.min(c).alias(c) for c in names])
+    seen = seen.select("flight", "created_at_ts", F.array(*names).alias("now"))
+    runs = Window.partitionBy("flight").orderBy("created_at_ts")
+    seen = seen.withColumns({"previous_ts": F.lag("created_at_ts").over(runs), "before": F.lag("now").over(runs)})
+    columns = F.arrays_zip(F.array(*map(F.lit, names)).alias("column_name"), F.col("before").alias("old_value"), F.col("now").alias("new_value"))
+    changed = F.filter(columns, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return seen.where("previous_ts is not null").select(
+        F.col("flight").alias("identification_id"), "created_at_ts", "previous_ts", F.explode(changed).alias("change")
+    ).select("identification_id", "created_at_ts", "change.column_name", "previous_ts", "change.old_value", "change.new_value")
+
+
 def master_data(flights: DataFrame) -> DataFrame:
     """Airlines, aircraft models and airports: each code's prevailing name, and how and when it is mentioned.
 

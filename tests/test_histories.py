@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtraffic import jobs
-from airtraffic.operators import histories, proximity, regions
+from airtraffic.operators import histories, proximity, regions, timetable
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -161,6 +161,104 @@ def test_flight_facts(spark, root):
     close(rows_of(jobs.flight_facts(spark, root)), facts(flights))
 
 
+def peaks(facts):
+    """(airline, flights, peak, start, end), by trying every moment at which a flight departs or lands."""
+    by_airline = defaultdict(list)
+    for f in facts:
+        if f[8] and f[9] and f[9] > f[8]:
+            by_airline[None].append(f[8:10])
+            if f[1] is not None:
+                by_airline[f[1]].append(f[8:10])
+    found = []
+    for airline, times in by_airline.items():
+        turns = Counter()
+        for left, landed in times:
+            turns[left] += 1
+            turns[landed] -= 1
+        up = list(zip(sorted(turns), itertools.accumulate(turns[t] for t in sorted(turns))))
+        peak = max(n for _, n in up)
+        start = next(t for t, n in up if n == peak)
+        found.append((airline, len(times), peak, start, next(t for t, n in up if t > start and n < peak)))
+    return found
+
+
+def test_peak_airborne(spark, root):
+    expected = peaks(facts(table(root, "flights", "* exclude (trail, flightHistory_aircraft)")))
+    assert len(expected) > 2
+    close(rows_of(jobs.peak_airborne(spark, root)), expected)
+
+
+FACTS = "identification_id string, airline_code string, origin_iata string, destination_iata string, scheduled_departure_ts timestamp, scheduled_arrival_ts timestamp, departure_ts timestamp, arrival_ts timestamp"
+
+
+def test_peak_lasts_over_days_and_through_changes_of_aircraft(spark):
+    def flight(airline, left, landed):
+        return ("f", airline, None, None, None, None, EPOCH + timedelta(hours=left), landed and EPOCH + timedelta(hours=landed))
+
+    rows = [flight("A", 1, 100), flight("A", 2, 50), flight("A", 50, 99), flight("B", 200, 201), flight(None, 3, 4), flight("B", 5, 5), flight("C", 9, None), flight("", 300, 301)]
+    got = {r[0]: (r[1], r[2], *((t - EPOCH).total_seconds() / 3600 for t in r[3:])) for r in rows_of(timetable.peak_airborne(spark.createDataFrame(rows, FACTS)))}
+    assert got == {"A": (3, 2, 2, 99), "B": (1, 1, 200, 201), "": (1, 1, 300, 301), None: (6, 3, 3, 4)}
+
+
+def arrivals(flights):
+    """(airport, time, flight, from), by following flights (id, from, to, leaves, lands) until nothing gets sooner."""
+    if not flights:
+        return []
+    n = Counter(f[1] for f in flights)
+    start = min(n, key=lambda a: (-n[a], a))
+    reached = {start: min(f[3] for f in flights if f[1] == start)}
+    changed = True
+    while changed:
+        changed = False
+        for _, a, b, left, landed in flights:
+            if a in reached and left >= reached[a] and (b not in reached or landed < reached[b]):
+                reached[b], changed = landed, True
+    found = [(start, reached[start], None, None)]
+    for airport in reached.keys() - {start}:
+        last = min((f[0], f[1]) for f in flights if f[2] == airport and f[4] == reached[airport] and f[1] in reached and f[3] >= reached[f[1]])
+        found.append((airport, reached[airport], *last))
+    return found
+
+
+def test_earliest_arrivals(spark, root):
+    found = facts(table(root, "flights", "* exclude (trail, flightHistory_aircraft)"))
+    flights = [(f[0], f[4], f[5], f[6], f[7]) for f in found if None not in f[4:8] and f[7] > f[6]]
+    expected = arrivals(flights)
+    assert len(expected) > 2
+    close(rows_of(jobs.earliest_arrivals(spark, root)), expected)
+
+
+def test_a_longer_chain_can_arrive_sooner(spark):
+    legs = [("d", "A", "Z", 0, 90), ("a", "A", "B", 0, 10), ("b", "B", "C", 10, 20), ("c", "C", "Z", 20, 30), ("e", "Z", "Y", 30, 40), ("f", "Z", "Y", 95, 99),
+            ("g", "C", "Z", 25, 30), ("h", "B", "X", 9, 12), ("i", "A", "A", 1, 2), ("j", "Q", "A", 0, 5), ("k", "C", "Z", 22, 21)]
+    legs = [(f, a, b, EPOCH + timedelta(minutes=left), EPOCH + timedelta(minutes=landed)) for f, a, b, left, landed in legs]
+    rows = [(f, None, a, b, left, landed, None, None) for f, a, b, left, landed in legs]
+    got = rows_of(timetable.earliest_arrivals(spark.createDataFrame(rows, FACTS)))
+    close(got, arrivals([x for x in legs if x[4] > x[3]]))
+    assert {r[0]: r[2] for r in got} == {"A": None, "B": "a", "C": "b", "Z": "c", "Y": "e"}
+
+
+def test_flight_change_log(spark, root):
+    flights = table(root, "flights", "* exclude (trail, flightHistory_aircraft, availability, aircraft_images_thumbnails, aircraft_images_medium, aircraft_images_large)")
+    columns = [c for c in flights[0] if not c.startswith("tech_") and c != "created_at_ts"]
+    assert len(columns) == 88
+
+    def text(v):
+        return str(v).lower() if isinstance(v, bool) else None if v is None else str(v)
+
+    runs = defaultdict(lambda: defaultdict(list))
+    for f in flights:
+        if f["identification_id"] is not None:
+            runs[f["identification_id"]][f["created_at_ts"]].append(f)
+    expected = []
+    for flight, by_run in runs.items():
+        seen = [(t, {c: min((text(r[c]) for r in rows if r[c] is not None), key=str.encode, default=None) for c in columns}) for t, rows in sorted(by_run.items())]
+        for (t0, old), (t1, new) in itertools.pairwise(seen):
+            expected += [(flight, t1, c, t0, old[c], new[c]) for c in columns if old[c] != new[c]]
+    assert expected
+    close(rows_of(jobs.flight_change_log(spark, root)), expected)
+
+
 def test_overlapping_aircraft_use(spark, root):
     flights = table(root, "flights", "* exclude (trail)")
     uses = [(f[2], f[0], f[8], f[9], False) for f in facts(flights) if f[2] and f[8] and f[9] and f[9] > f[8]]
@@ -312,6 +410,8 @@ def test_airport_regions_traffic(spark, root):
 
 def test_nothing_to_report_on(spark, root):
     flights = jobs._flights(spark, root).where(F.lit(False))
-    for result in (histories.flight_tracks, histories.aircraft_rotations, histories.flight_facts, histories.overlapping_aircraft_use, regions.airport_regions_traffic):
+    for result in (histories.flight_tracks, histories.aircraft_rotations, histories.flight_facts, histories.overlapping_aircraft_use, histories.flight_change_log, regions.airport_regions_traffic):
         assert result(flights).count() == 0
+    for result in (timetable.peak_airborne, timetable.earliest_arrivals):
+        assert result(histories.flight_facts(flights)).count() == 0
     assert proximity.nearest_traffic(jobs._listings(spark, root).where(F.lit(False))).count() == 0
