@@ -24,9 +24,6 @@ from ..sources.tables import checkpoint_root
 
 _ONE = "_all"
 
-# Largest number of (group, probability) bound rows that is broadcast.
-MAX_BROADCAST_GROUPS = 1_000_000
-
 
 def _has_checkpoint_dir(df: DataFrame) -> bool:
     sc = df.sparkSession.sparkContext
@@ -74,16 +71,14 @@ def nearest_rank_quantiles(
     per_q = per_q.withColumn(
         "r", F.greatest(F.ceil(F.col("q") * F.col("n") - F.lit(1e-9)), F.lit(1)).cast("long")
     )
-    # One bounds row per group and probability. All rows of a hot group share one
-    # key, so the bounds are broadcast (size checked) rather than joined by shuffle.
+    # One bounds row per group and probability. Spark sends them to all tasks while they
+    # are small, and else splits the rows of a hot group, which share one key.
     if _has_checkpoint_dir(df):
         checkpoint_root(df.sparkSession)
         per_q = per_q.checkpoint(eager=True)
     else:
         per_q = per_q.cache()
     bounds = per_q.select(*group, "q", "lo", "hi")
-    if per_q.count() <= MAX_BROADCAST_GROUPS:
-        bounds = F.broadcast(bounds)
     bounded = join_null_safe(rows, bounds, group)
     below = bounded.groupBy(*group, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
     cands = bounded.where(F.col("_v").between(F.col("lo"), F.col("hi"))).select(*group, "q", "_v")

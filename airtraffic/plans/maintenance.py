@@ -19,7 +19,7 @@ from ..functions.runtime import hour_columns, parse_run_id, pin_utc, run_id_from
 from ..model import HOUR_COLUMNS
 from ..operators import shaping
 from ..sources.bronze import bronze_elements, is_whole, run_elements
-from ..sources.silver import SilverTable, incoming_hours, without_runs, write_silver
+from ..sources.silver import SilverTable, without_runs, write_silver
 from ..sources.tables import checkpoint_root, path_exists
 
 
@@ -39,7 +39,7 @@ def hour_backfill(spark: SparkSession, files: DataFrame, silver: SilverTable, qu
     ).withColumn("accepted", F.col("reason").isNull())
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hours = incoming_hours(classified.select(*hour_columns("file_run_ts").values()).toDF(*HOUR_COLUMNS))
+        hours = classified.select(*hour_columns("file_run_ts").values()).toDF(*HOUR_COLUMNS)
         held = silver.run_times(hours).select(truncate_to_millis("created_at_ts").alias("created_at_ts"))
         fresh = without_runs(classified, held, "file_run_ts").select("file_path").distinct()
         fresh = fresh.withColumn("fresh", F.lit(True))
@@ -152,5 +152,5 @@ def merge_runs_in_order(flights: DataFrame, state: CurrentFlights, runs_per_merg
     times = [r[0] for r in flights.select(F.unix_micros("created_at_ts")).distinct().orderBy(1).collect()]
     for i in range(0, len(times), runs_per_merge):
         lo, hi = times[i], times[min(i + runs_per_merge, len(times)) - 1]
-        us = F.unix_micros("created_at_ts")
-        state.merge(flights.where((us >= lo) & (us <= hi)))
+        first, last = (F.timestamp_micros(F.lit(t)) for t in (lo, hi))
+        state.merge(flights.where(F.col("created_at_ts").between(first, last)))

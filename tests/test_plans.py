@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtraffic.functions.runs import to_micros
 from airtraffic.operators import reports
@@ -58,3 +59,18 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir, name):
 
     p = plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01")))
     assert p.count("WindowGroupLimit") == 2
+
+
+def test_held_runs_are_looked_up_in_the_hours_concerned(spark, silver_root):
+    """An append reads only the hour folders between its first and last hour, and adds only new runs."""
+    table = silver.SilverTable(spark, silver_root)
+    run = table.read().agg({"created_at_ts": "max"}).first()[0]
+    rows = table.read().where(F.col("created_at_ts") == run)
+    held = table.run_times(rows)
+    scans = plan(held)
+    assert "PartitionFilters: []" not in scans and "tech_hour" in scans
+    assert run in {r[0] for r in held.collect()}
+    assert silver.without_runs(rows, held).isEmpty()
+    later = rows.withColumn("created_at_ts", F.col("created_at_ts") + F.expr("interval 1 minute"))
+    assert silver.without_runs(later.unionByName(rows), held).count() == rows.count()
+    assert silver.without_runs(rows.withColumn("created_at_ts", F.lit(None).cast("timestamp")), held).isEmpty()
