@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .common import stored
 from .tokens import word_tokenizer
+from .words import slices
 
 WINDOW = 2048
 #: Tokens by which lengths are told apart when windows are planned; a window's padding is
@@ -31,7 +32,6 @@ WINDOW = 2048
 STEP = 8
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-_SLICE_BYTES = 8 << 20
 
 PIECES = "doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, part int, class int, rank long"
 
@@ -46,11 +46,8 @@ def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, step: int = ST
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_tokenizer(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(window // step + 1, np.int64)
-        for batch in batches:
-            size = max(1, batch.num_rows * _SLICE_BYTES // max(1, batch.nbytes))
-            for at in range(0, batch.num_rows, size):
-                rows = batch.slice(at, size)
-                yield _cut(rows.column(0), *encoder.encode(rows.column(1)), part, seen)
+        for rows in (p for batch in batches for p in slices(batch)):
+            yield _cut(rows.column(0), *encoder.encode(rows.column(1)), part, seen)
 
     def _cut(doc_ids: pa.Array, ids: np.ndarray, starts: np.ndarray, part: int, seen: np.ndarray) -> pa.RecordBatch:
         n_docs = len(doc_ids)
