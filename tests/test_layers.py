@@ -2,14 +2,15 @@
 
 import json
 import os
-from datetime import timezone
+import re
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from airtraffic import jobs
-from airtraffic.model import FLIGHT_NAMES
+from airtraffic.model import FLIGHT_NAMES, HOUR_COLUMNS, flights_schema
 from airtraffic.plans import maintenance, snapshot
 from airtraffic.sources import silver, warehouse
 from airtraffic.sources.tables import table_path, work_dir
@@ -98,6 +99,41 @@ def test_silver_dedup_matches_distinct_rows(spark, sf):
     assert compacted.exceptAll(flights.select(*FLIGHT_NAMES).distinct()).isEmpty()
 
 
+def test_compaction_sends_hashes_to_find_repeats(spark, sf, capsys):
+    silver.run_rows(spark.read.parquet(table_path(sf, "flights"))).explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert sent and all(int(n) <= 4 for n in sent)  # run, hour, hash and count
+
+
+def written(spark, root):
+    """When each file below a folder was written."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return dict(map(tuple, files.select("path", "modificationTime").collect()))
+
+
+def test_compaction_with_missing_values_and_equal_hashes(spark):
+    first, second = datetime(2024, 5, 1, 10), datetime(2024, 5, 1, 11)
+    hours = {"a": (2024, 5, 1, 10), "b": (2024, 5, 1, 11), "c": (2024, 5, 1, None), "d": (2024, 5, 1, 12)}
+    rows = [
+        ("a", first, "x", None), ("a", first, "x", None), ("a", first, None, None),
+        ("b", second, "x", None), ("b", second, None, "x"),  # not equal, but their hashes are
+        ("c", second, "x", "y"), ("c", second, "x", "y"),
+        ("d", None, "x", "y"), ("d", None, "x", "y"),
+    ]
+    records = [dict(zip(HOUR_COLUMNS, hours[h])) | {"created_at_ts": run, "airline_name": x, "airline_short": y} for h, run, x, y in rows]
+    flights = spark.createDataFrame([[r.get(c) for c in flights_schema().names] for r in records], flights_schema())
+    root = work_dir(spark, "dedup-test")
+    silver.write_silver(flights, f"{root}/t")
+    files = written(spark, f"{root}/t")
+    report = silver.compact_hours(spark, f"{root}/t", f"{root}/s")
+    assert sorted(map(tuple, report.collect())) == [(first, 3, 2), (second, 4, 3)]
+    left = silver.read_silver(spark, f"{root}/t").groupBy("tech_hour").count().collect()
+    assert dict(map(tuple, left)) == {10: 2, 11: 2, None: 2, 12: 1}
+    now = written(spark, f"{root}/t")
+    untouched = {x for x in now if files.get(x) == now[x]}
+    assert untouched == {x for x in files if "tech_hour=11" in x or "DEFAULT" in x}
+
+
 def test_current_flights_merge_matches_aggregate(spark, sf):
     got = rows_of(jobs.current_flights_merge(spark, sf).collect())
     con = duck(sf)
