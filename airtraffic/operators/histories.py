flight_tracks: points are sent to their flight's day once, not three times

Symptom: Joining trails into tracks shuffled three times as much as the flights table holds.
Evidence: On 146,098 rows (0.06 GB) it wrote 173 MB of shuffle and read 267 MB. The deduplicated points went to their flight's day three times, each time with other columns, so Spark could not reuse the exchange.
Fix: The points are dealt out by flight and day once, with all columns the later steps need; the windows, the ends of days and their joins all work on that one exchange. Points are still reduced to one per time first, so a placeholder id stays small.
Effect: at 1 GB of input CPU 620 -> 578 s, shuffle 1.88 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 438 -> 539 MB; at 6 GB of input CPU 2504 -> 2158 s, shuffle 12.98 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 440 -> 613 MB; with hot keys, at 1 GB of input CPU 596 -> 567 s, shuffle 1.59 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 438 -> 472 MB.

@@ -31,13 +31,16 @@ def flight_tracks(flights: DataFrame) -> DataFrame:
     points = trail_points(flights.where(F.col("identification_id").isNotNull())).dropna(subset=["lat", "lng", "ts"])
     latest_first = F.struct((-F.unix_micros("created_at_ts")).alias("age"), "lat", "lng", *_nulls_last("alt"))
     track = points.groupBy("identification_id", "ts").agg(F.min(latest_first).alias("p"))
-    track = track.select("identification_id", "ts", "p.lat", "p.lng", "p.alt", F.floor(F.unix_seconds("ts") / DAY_S).alias("day"))
+    # Every later step works within a flight's day, so the points are sent there once, with all they have.
+    day, point = F.floor(F.unix_seconds("ts") / DAY_S).alias("day"), F.struct("p.lat", "p.lng", "p.alt").alias("point")
+    track = track.select("identification_id", day, "ts", point).repartition("identification_id", "day")
     key = ["identification_id"]
-    track = last_known(track, key, "day", F.col("ts"), F.struct("ts", "lat", "lng"), "before", current=False)
-    leg = F.coalesce(great_circle_km(F.col("before.lat"), F.col("before.lng"), F.col("lat"), F.col("lng")), F.lit(0.0))
+    track = last_known(track, key, "day", F.col("ts"), F.struct("ts", "point"), "before", current=False)
+    leg = great_circle_km(F.col("before.point.lat"), F.col("before.point.lng"), F.col("point.lat"), F.col("point.lng"))
+    track = track.withColumn("leg_km", F.coalesce(leg, F.lit(0.0)))
+    track = running_total(track, key, "day", F.col("ts"), F.col("leg_km"), "flown_km")
     gap = (F.unix_seconds("ts") - F.unix_seconds("before.ts")).alias("gap_s")
-    track = track.select(*key, "ts", "lat", "lng", "alt", gap, "day", leg.alias("leg_km"))
-    return running_total(track, key, "day", F.col("ts"), F.col("leg_km"), "flown_km").drop("day", "leg_km")
+    return track.select(*key, "ts", "point.lat", "point.lng", "point.alt", gap, "flown_km")
 
 
 def aircraft_legs(flights: DataFrame) -> DataFrame:

@@ -100,6 +100,27 @@ def test_flight_tracks(spark, root):
     assert all(a <= b for flown in by_flight.values() for a, b in itertools.pairwise(flown))
 
 
+def test_flight_tracks_of_odd_rows(spark):
+    point = "array<struct<lat: string, lng: string, alt: int, spd: int, ts: string, hd: int>>"
+    first, second = datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 13)
+    late, next_day = "1735689590", "1735689610"  # ten seconds before and after midnight
+    known = ("a", first, [("0", "0", None, 0, late, 0), ("0", "5", 7, 0, late, 0), ("x", "0", 1, 0, "1735689600", 0), ("0", "2", 3, 0, next_day, 0)])
+    newer = ("a", second, [("0", "1", None, 0, next_day, 0), ("0", "1", 9, 0, next_day, 0), (None, "1", 9, 0, None, 0), None])
+    others = [(None, first, known[2]), ("", first, [("1", "1", None, 0, late, 0)]), ("b", first, None), ("c", first, [])]
+    flights = spark.createDataFrame([known, known, newer, *others], f"identification_id string, created_at_ts timestamp, trail {point}")
+    got = sorted((r.identification_id, r.lat, r.lng, r.alt, r.gap_s, round(r.flown_km, 3)) for r in histories.flight_tracks(flights).collect())
+    assert got == [("", 1, 1, None, None, 0), ("a", 0, 0, None, None, 0), ("a", 0, 1, 9, 20, 111.195)]
+
+
+def test_flight_tracks_send_points_twice(spark, data_dir):
+    """Once to keep one point per time, and once to the flight's days, where all other steps work."""
+    tracks = jobs.flight_tracks(spark, os.path.join(data_dir, "sf0.01"))
+    tracks.collect()
+    final = tracks._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    sent = [x for x in final.splitlines() if "Exchange hashpartitioning" in x and "ReusedExchange" not in x]
+    assert len([x for x in sent if re.search(r"\(identification_id#\d+, (ts|day)#", x)]) == 2
+
+
 def legs(flights):
     found = set()
     for f in flights:
